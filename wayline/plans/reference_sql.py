@@ -85,3 +85,57 @@ SELECT device_id,
   registered_at
 FROM (SELECT DISTINCT ON (device_id) * FROM devices)
 """
+
+NUMBER_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+POINT_RE = rf"^{NUMBER_RE},{NUMBER_RE}(,{NUMBER_RE})?$"
+
+# Half-even rounding of epoch nanoseconds to whole seconds, as microseconds.
+_ROUND_NS = """(CASE WHEN ({x} % 1000000000) > 500000000
+       OR (({x} % 1000000000) = 500000000 AND ((({x} // 1000000000)) % 2) = 1)
+     THEN ({x} // 1000000000) + 1 ELSE ({x} // 1000000000) END) * 1000000"""
+
+BUILD_TRAJECTORY = f"""
+WITH t AS (SELECT DISTINCT ON (segment_id) * FROM timeline),
+p AS (
+  SELECT segment_id, device_id, activity, longitude, latitude,
+    CASE WHEN regexp_full_match(begin_text, '{ISO_RE}') THEN TRY_CAST(begin_text AS TIMESTAMPTZ) END AS b,
+    CASE WHEN regexp_full_match(end_text, '{ISO_RE}') THEN TRY_CAST(end_text AS TIMESTAMPTZ) END AS e,
+    longitude IS NOT NULL AND NOT isnan(longitude) AS is_stay,
+    regexp_replace(regexp_replace(coords, '\\s*,\\s*', ',', 'g'), '^\\s+|\\s+$', '', 'g') AS norm
+  FROM t
+),
+v AS (SELECT *, epoch_us(b) * 1000 AS b_ns, epoch_us(e) * 1000 AS e_ns FROM p
+      WHERE b IS NOT NULL AND e IS NOT NULL AND e >= b),
+stays AS (
+  SELECT device_id, segment_id, 0 AS point_idx, 'stay' AS kind, activity, b_ns, e_ns,
+    longitude AS lon, latitude AS lat
+  FROM v WHERE is_stay
+),
+paths AS (
+  SELECT *, string_split_regex(norm, '\\s+') AS pts FROM v WHERE NOT is_stay AND norm IS NOT NULL AND norm <> ''
+),
+good AS (
+  SELECT * FROM paths WHERE list_bool_and(list_transform(pts, lambda x: regexp_full_match(x, '{POINT_RE}')))
+),
+pts AS (
+  SELECT device_id, segment_id, activity, b_ns, e_ns, len(pts) AS n,
+    unnest(range(len(pts))) AS i, unnest(pts) AS pt
+  FROM good
+),
+points AS (
+  SELECT device_id, segment_id, CAST(i AS INTEGER) AS point_idx, 'path' AS kind, activity,
+    b_ns + i * ((e_ns - b_ns) // n) AS b_ns,
+    CASE WHEN i = n - 1 THEN e_ns ELSE b_ns + (i + 1) * ((e_ns - b_ns) // n) END AS e_ns,
+    CAST(round(CAST(split_part(pt, ',', 1) AS DECIMAL(38,18)), 6) AS DOUBLE) AS lon,
+    CAST(round(CAST(split_part(pt, ',', 2) AS DECIMAL(38,18)), 6) AS DOUBLE) AS lat
+  FROM pts
+),
+u AS (SELECT * FROM stays UNION ALL SELECT * FROM points)
+SELECT device_id, segment_id, point_idx,
+  CAST(row_number() OVER (PARTITION BY device_id ORDER BY b_ns, segment_id, point_idx) AS INTEGER) AS seq,
+  kind, activity,
+  make_timestamptz({_ROUND_NS.format(x="b_ns")}) AS begin_ts,
+  make_timestamptz({_ROUND_NS.format(x="e_ns")}) AS end_ts,
+  lon, lat
+FROM u
+"""

@@ -110,9 +110,9 @@ def one_per_record(decoded: DataFrame, drop_null_ids: bool = False) -> DataFrame
 def is_single_json_object(text: Column) -> Column:
     """True when the text holds exactly one JSON object and nothing after it."""
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return (
-        (F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"))
-        & (F.size(wrapped) == 1)
+    return F.coalesce(
+        F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT") & (F.size(wrapped) == 1),
+        F.lit(False),
     )
 
 
@@ -138,14 +138,14 @@ def field_mistyped(variant: Column, name: str, dtype: str, zone: str = NEW_YORK)
         ok = (t == "STRING") & parse_zoned_wall_clock(s, zone).isNotNull()
     else:
         ok = ~t.startswith("OBJECT")
-    return present & ~ok
+    return F.coalesce(present & ~ok, F.lit(False))
 
 
 def reject_reason(feed: str, value: Column | str = "value", zone: str = NEW_YORK) -> Column:
     """'malformed', 'mistyped' or null for a message of ``feed``."""
     raw = value_text(value)
     valid_utf8 = F.is_valid_utf8(raw)
-    obj = valid_utf8 & is_single_json_object(raw)
+    obj = F.coalesce(valid_utf8, F.lit(False)) & is_single_json_object(raw)
     variant = F.try_parse_json(raw)
     mistyped = F.lit(False)
     for f in FEED_SCHEMAS[feed].fields:
