@@ -16,7 +16,7 @@ from wayline.functions.times import NEW_YORK, floor_utc_hour, local_date, second
 from wayline.operators.common import latest_by
 from wayline.schemas import FEED_SCHEMAS, FEEDS
 from wayline.session import join_small
-from wayline.sources.messages import one_per_record, reject_reason
+from wayline.sources.messages import one_per_record, reject_reasons
 
 LATE_SECONDS = 120.0
 
@@ -71,22 +71,17 @@ def feed_completeness(decoded: DataFrame, feeds: tuple[str, ...] = FEEDS) -> Dat
 
 def feed_rejects(messages: DataFrame, topics, zone: str = NEW_YORK) -> DataFrame:
     """Messages of the feed topics that are malformed or carry a mistyped field."""
-    reason = F.lit(None).cast("string")
-    for f in reversed(FEEDS):
-        reason = F.when(F.col("topic") == topics.topic(f), reject_reason(f, "value", zone)).otherwise(reason)
-    m = messages.filter(F.col("topic").isin(topics.all()))
-    return m.select(
-        "topic",
-        "partition",
-        "offset",
-        reason.alias("reason"),
+    r = reject_reasons(messages, topics, zone).filter(F.col("reason").isNotNull())
+    return r.select(
+        "topic", "partition", "offset", "reason",
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw_value"),
-    ).filter(F.col("reason").isNotNull())
+    )
 
 
 def top_devices(counted: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` devices with most messages (ties to the smaller id) and their share."""
-    per = counted.groupBy("device_id").agg(F.count(F.lit(1)).alias("messages"))
+    # One row per device, written once to the checkpoint folder and read twice.
+    per = counted.groupBy("device_id").agg(F.count(F.lit(1)).alias("messages")).checkpoint()
     total = per.agg(F.sum("messages")).first()[0] or 0
     top = per.orderBy(F.col("messages").desc(), F.col("device_id").asc()).limit(n)
     # The window sees only the n rows left after the top-n cut.

@@ -57,7 +57,11 @@ def parse_timeline(timeline: DataFrame) -> DataFrame:
     ``reason`` is the first that applies: 'bad_time' (begin or end not ISO-8601 with Z
     or an offset), 'end_before_begin', 'bad_path' (a path without usable points).
     """
-    seg = distinct_on(timeline_prune(timeline), "segment_id")
+    # Rows equal in segment_id are copies, so a hash distinct over the used columns
+    # keeps one of each and combines map-side.
+    used = ["segment_id", "device_id", "activity", "distance", "begin_text", "end_text",
+            "longitude", "latitude", "coords"]
+    seg = timeline.select(*used).distinct()
     is_stay = not_nan("longitude")
     parsed = seg.select(
         "segment_id",
@@ -189,7 +193,7 @@ def trajectory_from_timeline(timeline: DataFrame, bucket_nanos: int = DAY_NANOS)
 
 def path_points(timeline: DataFrame) -> DataFrame:
     """Every path's points in text order, whatever the path's times."""
-    seg = distinct_on(timeline.select("segment_id", "device_id", "longitude", "coords"), "segment_id")
+    seg = timeline.select("segment_id", "device_id", "longitude", "coords").distinct()
     paths = seg.filter(~not_nan("longitude")).withColumn("points", coords_points("coords"))
     pts = path_explode(paths.filter(F.col("points").isNotNull()))
     return pts.select(
@@ -204,7 +208,7 @@ def first_begin_override(timeline: DataFrame, time_of_day: str = "14:30:00") ->
     The per-device minimum is a partial aggregate joined back on the segment id, so a
     device with many rows is never gathered into one task.
     """
-    seg = distinct_on(timeline.select("segment_id", "device_id", "begin_text"), "segment_id").withColumn(
+    seg = timeline.select("segment_id", "device_id", "begin_text").distinct().withColumn(
         "_ts", parse_iso_instant("begin_text")
     )
     firsts = (

@@ -15,15 +15,19 @@ from wayline.operators import route as rt
 from wayline.operators.feeds import feed_fan_out, to_wire
 from wayline.plans.weather_jobs import code_dimension, hourly_readings, point_summaries, weather_points
 from wayline.schemas import DEFAULT_TOPICS, FEEDS, FeedTopics
-from wayline.session import join_small, run_folder
-from wayline.sources.messages import decode_feeds, is_single_json_object
+from wayline.session import join_small, run_folder, spread
+from wayline.sources.messages import decode_feeds, is_single_json_object, json_type
 from wayline.sources.tables import read_table
 from wayline.sources.versioned import VersionedTable
 
 
+def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "feed_messages"))
+
+
 def decoded_messages(spark: SparkSession, data_dir: str, topics: FeedTopics = DEFAULT_TOPICS,
                      zone: str = NEW_YORK) -> DataFrame:
-    return decode_feeds(read_table(spark, data_dir, "feed_messages"), topics, zone)
+    return decode_feeds(messages_table(spark, data_dir), topics, zone)
 
 
 def decoded_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -76,7 +80,7 @@ def publish_feeds(spark: SparkSession, data_dir: str, topics: FeedTopics = DEFAU
 def feed_message_rejects(spark: SparkSession, data_dir: str, topics: FeedTopics = DEFAULT_TOPICS) -> DataFrame:
     """Malformed or mistyped feed messages, written to a quarantine folder."""
     out = run_folder(spark, "feed_message_rejects")
-    rejects = fs.feed_rejects(read_table(spark, data_dir, "feed_messages"), topics)
+    rejects = fs.feed_rejects(messages_table(spark, data_dir), topics)
     rejects.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -99,13 +103,12 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_devices_by_messages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Hot keys: the devices sending most messages over all topics."""
-    m = read_table(spark, data_dir, "feed_messages")
-    text = m["value"].cast("string")
-    v = F.try_parse_json(text)
-    dev_type = F.schema_of_variant(F.try_variant_get(v, "$.deviceId", "variant"))
+    m = messages_table(spark, data_dir).select(F.col("value").cast("string").alias("_t"))
+    m = m.withColumn("_v", F.try_parse_json("_t"))
+    dev_type = json_type(F.col("_v"), "deviceId")
     counted = m.select(
-        F.when(is_single_json_object(text) & (dev_type == "STRING"),
-               F.try_variant_get(v, "$.deviceId", "string")).alias("device_id")
+        F.when(is_single_json_object(F.col("_t"), F.col("_v")) & (dev_type == "STRING"),
+               F.try_variant_get(F.col("_v"), "$.deviceId", "string")).alias("device_id")
     ).filter(F.col("device_id").isNotNull())
     return fs.top_devices(counted, n)
 

@@ -35,6 +35,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/wayline-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the cluster's cores when its scan has fewer splits.
+
+    CPU-heavy row work (JSON decoding) would otherwise run in as many tasks as the
+    input has splits. A large input already has more splits than cores and is left
+    as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -26,17 +26,21 @@ def value_text(value: Column | str = "value") -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")
 
 
-def decoded_fields(schema: StructType, value: Column | str = "value", zone: str = NEW_YORK) -> list[Column]:
-    """Columns of ``schema`` read from the JSON value.
+def parse_value(schema: StructType, value: Column | str = "value") -> Column:
+    """The JSON value parsed once into a struct of ``schema`` (timestamps as text).
 
     Permissive: text that is not a JSON object gives all nulls, a field that cannot be
-    read as its type is null, unknown fields are ignored. Event time is wall-clock text
-    in ``zone`` and becomes that instant.
+    read as its type is null, unknown fields are ignored.
     """
-    parsed = F.from_json(value_text(value), wire_schema(schema))
+    return F.from_json(value_text(value), wire_schema(schema))
+
+
+def decoded_fields(schema: StructType, parsed: str = "_d", zone: str = NEW_YORK) -> list[Column]:
+    """Columns of ``schema`` taken from a parsed struct column; event time is wall-clock
+    text in ``zone`` and becomes that instant."""
     cols = []
     for f in schema.fields:
-        c = parsed[f.name]
+        c = F.col(parsed)[f.name]
         if isinstance(f.dataType, TimestampType):
             c = parse_zoned_wall_clock(c, zone)
         cols.append(c.alias(f.name))
@@ -53,8 +57,11 @@ def decode_feed(
     """The messages of one feed decoded to its landed schema (optionally with offsets)."""
     schema = FEED_SCHEMAS[feed]
     msgs = messages.filter(F.col("topic") == topics.topic(feed))
-    meta = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_ts")]
-    return msgs.select(*(meta if with_meta else []), *decoded_fields(schema, "value", zone))
+    meta = ["topic", "partition", "offset", "broker_ts"] if with_meta else []
+    parsed = msgs.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), parse_value(schema).alias("_d")
+    )
+    return parsed.select(*meta, *decoded_fields(schema, "_d", zone))
 
 
 def decode_feeds(
@@ -73,14 +80,18 @@ def decode_feeds(
     for f in reversed(feeds):
         feed_col = F.when(F.col("topic") == topics.topic(f), F.lit(f)).otherwise(feed_col)
     msgs = messages.filter(F.col("topic").isin(wanted))
-    return msgs.select(
+    parsed = msgs.select(
         feed_col.alias("feed"),
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("broker_ts"),
         F.col("value"),
-        *decoded_fields(superset_feed_schema(), "value", zone),
+        parse_value(superset_feed_schema()).alias("_d"),
+    )
+    return parsed.select(
+        "feed", "topic", "partition", "offset", "broker_ts", "value",
+        *decoded_fields(superset_feed_schema(), "_d", zone),
     )
 
 
@@ -107,16 +118,18 @@ def one_per_record(decoded: DataFrame, drop_null_ids: bool = False) -> DataFrame
     return latest_by(keyed, part, ["partition", "offset"]).drop("_rk")
 
 
-def is_single_json_object(text: Column) -> Column:
-    """True when the text holds exactly one JSON object and nothing after it."""
+def is_single_json_object(text: Column, variant: Column | None = None) -> Column:
+    """True when the text holds exactly one JSON object and nothing after it.
+
+    ``variant`` may pass ``try_parse_json(text)`` when the caller already has it.
+    """
+    v = F.try_parse_json(text) if variant is None else variant
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.coalesce(
-        F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT") & (F.size(wrapped) == 1),
-        F.lit(False),
-    )
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & (F.size(wrapped) == 1), F.lit(False))
 
 
-def _json_type(variant: Column, field: str) -> Column:
+def json_type(variant: Column, field: str) -> Column:
+    """The JSON type of a top-level field (as ``schema_of_variant`` names it), or null."""
     return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
 
 
@@ -124,9 +137,10 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _WHOLE_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def field_mistyped(variant: Column, name: str, dtype: str, zone: str = NEW_YORK) -> Column:
+def field_mistyped(variant: Column, name: str, dtype: str, zone: str = NEW_YORK,
+                   jtype: Column | None = None) -> Column:
     """True when the field is present, not null and not readable as ``dtype``."""
-    t = _json_type(variant, name)
+    t = json_type(variant, name) if jtype is None else jtype
     present = t.isNotNull() & (t != "VOID")
     if dtype == "double":
         ok = t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
@@ -141,13 +155,26 @@ def field_mistyped(variant: Column, name: str, dtype: str, zone: str = NEW_YORK)
     return F.coalesce(present & ~ok, F.lit(False))
 
 
-def reject_reason(feed: str, value: Column | str = "value", zone: str = NEW_YORK) -> Column:
-    """'malformed', 'mistyped' or null for a message of ``feed``."""
-    raw = value_text(value)
-    valid_utf8 = F.is_valid_utf8(raw)
-    obj = F.coalesce(valid_utf8, F.lit(False)) & is_single_json_object(raw)
-    variant = F.try_parse_json(raw)
+def reject_reasons(messages: DataFrame, topics: FeedTopics = DEFAULT_TOPICS, zone: str = NEW_YORK) -> DataFrame:
+    """Messages of the feed topics with ``reason``: 'malformed', 'mistyped' or null.
+
+    The value is parsed once per message; each field's JSON type is read once and
+    shared by the feeds that have the field.
+    """
+    m = messages.filter(F.col("topic").isin(topics.all())).select(
+        "topic", "partition", "offset", "value", value_text("value").alias("_t")
+    ).withColumn("_v", F.try_parse_json("_t"))
+    fields = superset_feed_schema().fieldNames()
+    typed = m.select(
+        "topic", "partition", "offset", "value", "_t", "_v",
+        (F.coalesce(F.is_valid_utf8("_t"), F.lit(False)) & is_single_json_object(F.col("_t"), F.col("_v"))).alias("_obj"),
+        *[json_type(F.col("_v"), f).alias("_jt_" + f) for f in fields],
+    )
     mistyped = F.lit(False)
-    for f in FEED_SCHEMAS[feed].fields:
-        mistyped = mistyped | field_mistyped(variant, f.name, f.dataType.simpleString(), zone)
-    return F.when(~obj, F.lit("malformed")).when(mistyped, F.lit("mistyped"))
+    for feed in reversed(FEEDS):
+        bad = F.lit(False)
+        for f in FEED_SCHEMAS[feed].fields:
+            bad = bad | field_mistyped(F.col("_v"), f.name, f.dataType.simpleString(), zone, F.col("_jt_" + f.name))
+        mistyped = F.when(F.col("topic") == topics.topic(feed), bad).otherwise(mistyped)
+    reason = F.when(~F.col("_obj"), F.lit("malformed")).when(mistyped, F.lit("mistyped"))
+    return typed.select("topic", "partition", "offset", "value", reason.alias("reason"))
