@@ -8,7 +8,7 @@ before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.geo import cell_index, location_pair
@@ -69,9 +69,22 @@ def feed_completeness(decoded: DataFrame, feeds: tuple[str, ...] = FEEDS) -> Dat
     return per.withColumn("feeds", n.cast("int"))
 
 
-def feed_rejects(messages: DataFrame, topics, zone: str = NEW_YORK) -> DataFrame:
-    """Messages of the feed topics that are malformed or carry a mistyped field."""
-    r = reject_reasons(messages, topics, zone).filter(F.col("reason").isNotNull())
+def feed_rejects(messages: DataFrame, topics, zone: str = NEW_YORK,
+                 observation: Observation | None = None) -> DataFrame:
+    """Messages of the feed topics that are malformed or carry a mistyped field.
+
+    Counts of checked, malformed and mistyped messages are collected while the result
+    is computed (into ``observation``). The observation also keeps the rejection
+    filter above the per-message checks, so each value is parsed once.
+    """
+    obs = observation or Observation("feed_rejects")
+    checked = reject_reasons(messages, topics, zone).observe(
+        obs,
+        F.count(F.lit(1)).alias("checked"),
+        F.count(F.when(F.col("reason") == "malformed", 1)).alias("malformed"),
+        F.count(F.when(F.col("reason") == "mistyped", 1)).alias("mistyped"),
+    )
+    r = checked.filter(F.col("reason").isNotNull())
     return r.select(
         "topic", "partition", "offset", "reason",
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw_value"),

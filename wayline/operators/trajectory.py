@@ -83,7 +83,13 @@ def parse_timeline(timeline: DataFrame) -> DataFrame:
         .when(F.col("end_ts") < F.col("begin_ts"), F.lit("end_before_begin"))
         .when(~F.col("is_stay") & F.col("points").isNull(), F.lit("bad_path"))
     )
-    return parsed.withColumn("reason", reason)
+    # Parse counts for monitoring; the observation also keeps the reject filters above
+    # the parsing, so each text is parsed once.
+    return parsed.withColumn("reason", reason).observe(
+        "timeline_parse",
+        F.count(F.lit(1)).alias("segments"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+    )
 
 
 def timeline_rejects(parsed: DataFrame) -> DataFrame:

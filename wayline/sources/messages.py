@@ -89,10 +89,17 @@ def decode_feeds(
         F.col("value"),
         parse_value(superset_feed_schema()).alias("_d"),
     )
-    return parsed.select(
+    decoded = parsed.select(
         "feed", "topic", "partition", "offset", "broker_ts", "value",
         *decoded_fields(superset_feed_schema(), "_d", zone),
     )
+    # Decode counts for monitoring. The observation also keeps later row filters
+    # above the decode, so each value is parsed once.
+    return decoded.observe(
+        "feed_decode",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("timestamp").isNull(), 1)).alias("without_event_time"),
+    )
 
 
 def record_key() -> Column:
