@@ -80,6 +80,9 @@ def trip_segmentation(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataF
     ordered = ordered.withColumn(
         "_origin", F.when(is_start & F.col("prev_is_stay").isNotNull(), F.col("prev_segment_id"))
     )
+    # The ordered segments feed three branches below; a reliable checkpoint computes
+    # them once and cuts the lineage.
+    ordered = ordered.checkpoint()
     carried = carry_last_non_null(
         ordered,
         ["device_id"],

@@ -168,13 +168,17 @@ def trajectory_union(stays: DataFrame, points: DataFrame) -> DataFrame:
     return stays.unionByName(points, allowMissingColumns=True)
 
 
-def trajectory_order(rows: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
-    """Number each device's rows from 1 by unrounded begin, segment and point index."""
+def trajectory_order(rows: DataFrame, bucket_nanos: int = DAY_NANOS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Number each device's rows from 1 by unrounded begin, segment and point index.
+
+    ``carry`` columns of the previous row in that order come out as ``prev_<c>``.
+    """
     return rank_and_previous(
         rows,
         ["device_id"],
         ["begin_ns", "segment_id", "point_idx"],
         time_bucket("begin_ns", bucket_nanos),
+        carry=list(carry),
     )
 
 
@@ -185,12 +189,17 @@ def round_times(rows: DataFrame) -> DataFrame:
     )
 
 
-def trajectory_from_parsed(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
-    """The trajectory of a parsed timeline: split, densify, union, order, round."""
+def trajectory_from_parsed(
+    parsed: DataFrame, bucket_nanos: int = DAY_NANOS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """The trajectory of a parsed timeline: split, densify, union, order, round.
+
+    ``carry`` adds ``prev_<c>`` columns: the previous row's values by ``seq``.
+    """
     stays, paths = stay_path_split(parsed)
     rows = trajectory_union(stay_rows(stays), path_densify(paths))
-    ordered = trajectory_order(rows, bucket_nanos)
-    return round_times(ordered).select(*TRAJECTORY_COLUMNS)
+    ordered = trajectory_order(rows, bucket_nanos, carry)
+    return round_times(ordered).select(*TRAJECTORY_COLUMNS, *[f"prev_{c}" for c in carry])
 
 
 def trajectory_from_timeline(timeline: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wayline.functions.times import NEW_YORK
 from wayline.operators import timeline_stats as ts
 from wayline.operators import trajectory as tj
-from wayline.operators.ordering import DAY_NANOS, rank_and_previous, time_bucket
+from wayline.operators.ordering import DAY_NANOS
 from wayline.session import run_folder
 from wayline.sources.tables import read_table
 from wayline.sources.trajectory_io import (
@@ -96,15 +96,7 @@ def timeline_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_daily_summary(spark: SparkSession, data_dir: str, zone: str = NEW_YORK) -> DataFrame:
-    traj = trajectory_frame(spark, data_dir)
-    with_prev = rank_and_previous(
-        traj.withColumn("_b_us", F.unix_micros("begin_ts")),
-        ["device_id"],
-        ["seq"],
-        time_bucket(F.col("_b_us") * 1000),
-        carry=["lon", "lat"],
-        seq_col="_seq2",
-    )
+    with_prev = tj.trajectory_from_parsed(parsed_timeline(spark, data_dir), carry=("lon", "lat"))
     return ts.device_daily_summary(with_prev, zone)
 
 
