@@ -18,7 +18,10 @@ NY = ZoneInfo("America/New_York")
 FIELD_TYPES = {
     "vehicle_data": dict(id="s", deviceId="s", timestamp="t", location="s", speed="d", direction="s",
                          make="s", model="s", year="i", fuelType="s"),
+    "gps_data": dict(id="s", deviceId="s", timestamp="t", speed="d", direction="s", vehicleType="s"),
     "traffic_data": dict(id="s", deviceId="s", cameraId="s", location="s", timestamp="t", snapshot="s"),
+    "weather_data": dict(id="s", deviceId="s", location="s", timestamp="t", temperature="d", precipitation="d",
+                         windSpeed="d", windDirection="d", humidity="d", weatherType="s", airQualityIndex="d"),
     "emergency_data": dict(id="s", deviceId="s", incidentId="s", type="s", timestamp="t", location="s",
                            status="s", description="s"),
 }
@@ -53,7 +56,7 @@ def decode(data_dir: str, topic: str) -> pd.DataFrame:
         if not isinstance(o, dict):
             o = {}
         rec = {k: _convert(o.get(k), t) for k, t in FIELD_TYPES[topic].items()}
-        rec.update(partition=r.partition, offset=r.offset,
+        rec.update(topic=topic, partition=r.partition, offset=r.offset, value=r.value,
                    broker=r.timestamp.tz_convert("UTC").tz_localize(None))
         out.append(rec)
     return pd.DataFrame(out)
@@ -134,3 +137,47 @@ def point_summaries(data_dir: str) -> pd.DataFrame:
         mode = None if codes.empty else int(sorted(codes.value_counts().items(), key=lambda kv: (-kv[1], kv[0]))[0][0])
         out.append((p.point_id, len(sel), s.temperature.mean(), s.wind_direction.mean(), mode))
     return pd.DataFrame(out, columns=["point_id", "readings", "temperature", "wind_direction", "weather_code"])
+
+
+def decode_all(data_dir: str) -> pd.DataFrame:
+    return pd.concat([decode(data_dir, t) for t in FIELD_TYPES], ignore_index=True)
+
+
+def json_kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "bool"
+    if isinstance(v, int):
+        return "int"
+    if isinstance(v, float):
+        return "float"
+    if isinstance(v, str):
+        return "str"
+    return "array" if isinstance(v, list) else "object"
+
+
+def reject_reason(topic: str, raw: bytes):
+    try:
+        text = raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return "malformed"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    for k, t in FIELD_TYPES[topic].items():
+        if k not in obj or obj[k] is None:
+            continue
+        kind = json_kind(obj[k])
+        ok = {
+            "d": kind in ("int", "float"),
+            "i": kind == "int" and -(2**31) <= obj[k] < 2**31,
+            "t": kind == "str" and _convert(obj[k], "t") is not None,
+            "s": kind != "object",
+        }[t]
+        if not ok:
+            return "mistyped"
+    return None
