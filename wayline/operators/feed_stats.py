@@ -225,7 +225,7 @@ def registry_mismatch(vehicle: DataFrame, devices: DataFrame) -> DataFrame:
         F.col("model_year").alias("r_year"),
         F.col("fuel_type").alias("r_fuel"),
         F.lit(True).alias("_registered"),
-    ).dropDuplicates(["deviceId"])
+    )
     j = join_small(combos, reg, "deviceId", "left")
 
     def differs(a, b):

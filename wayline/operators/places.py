@@ -42,7 +42,7 @@ def _row_reach(row, dlat: float, radius_m: float):
 
 
 def stay_points(timeline: DataFrame) -> DataFrame:
-    seg = timeline.select("segment_id", "device_id", "longitude", "latitude").dropDuplicates(["segment_id"])
+    seg = timeline.select("segment_id", "device_id", "longitude", "latitude").distinct()
     return seg.filter(not_nan("longitude") & not_nan("latitude"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wayline.functions.geo import not_nan, round_decimal_text
 from wayline.functions.times import epoch_nanos, nanos_to_second_half_even, parse_iso_instant
-from wayline.operators.common import distinct_on
 from wayline.operators.ordering import DAY_NANOS, rank_and_previous, time_bucket
 
 # A number: optional sign, digits with an optional fraction (or a bare fraction),

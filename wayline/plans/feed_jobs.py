@@ -41,7 +41,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = weather_points(spark, data_dir)
     reg = read_table(spark, data_dir, "devices").select(
         "device_id", "vehicle_type", "make", "model", "model_year", "fuel_type"
-    ).dropDuplicates(["device_id"])
+    )
     summ = point_summaries(spark, data_dir).select(
         "point_id", "temperature", "humidity", "precipitation", "wind_speed", "wind_direction",
         "weather_description",
@@ -158,10 +158,10 @@ def approx_speed_percentiles_by_hour(spark: SparkSession, data_dir: str) -> Data
 
 def fleet_usage_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trajectory points and speed per registered vehicle type and fuel."""
-    pts = read_table(spark, data_dir, "trajectory_points").dropDuplicates(["point_id"])
+    pts = read_table(spark, data_dir, "trajectory_points").distinct()
     reg = read_table(spark, data_dir, "devices").select(
         "device_id", F.col("vehicle_type").alias("_vt"), F.col("fuel_type").alias("_ft"), F.lit(True).alias("_reg")
-    ).dropDuplicates(["device_id"])
+    )
     # Points collapse to (device, count, speed sum) before meeting the registry.
     per_dev = pts.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("speed").alias("_ss"), F.count("speed").alias("_sn")

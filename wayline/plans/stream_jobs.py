@@ -260,7 +260,7 @@ def timeline_to_route_table(spark: SparkSession, data_dir: str, zone: str = NEW_
                               ["point_id"])
     reg = read_table(spark, data_dir, "devices").select(
         "device_id", "vehicle_type", "make", "model", "model_year", "fuel_type"
-    ).dropDuplicates(["device_id"])
+    )
     sensors = ["speed", "gps_speed", "heading", "air_quality", "camera_id",
                "incident_type", "incident_status", "incident_description"]
     observed = join_small(points, reg, "device_id", "left").join(

@@ -35,7 +35,7 @@ def apply_first_begin_override(timeline: DataFrame, time_of_day: str) -> DataFra
     new = tj.first_begin_override(timeline, time_of_day).select(
         "segment_id", F.col("begin_text").alias("_new_begin")
     )
-    t = tj.distinct_on(timeline, "segment_id").join(new, "segment_id", "left")
+    t = timeline.distinct().join(new, "segment_id", "left")
     return t.withColumn("begin_text", F.coalesce("_new_begin", "begin_text")).drop("_new_begin")
 
 
