@@ -90,3 +90,11 @@ def test_fan_out_round_trips_through_decode(spark):
     assert again == ids
     keys = {r.topic: r.key for r in feed_fan_out(obs).collect()}
     assert all(keys[f] == ids[f] for f in FEED_SCHEMAS)
+
+
+def test_corrupt_record_column(spark):
+    out = decode_feed(messages(spark, "gps_data", ["not json", '{"id": "a"}']), "gps_data",
+                      corrupt_column="_corrupt").orderBy("id").collect()
+    bad = [r for r in out if r.id is None][0]
+    assert bad._corrupt == "not json"
+    assert [r for r in out if r.id == "a"][0]._corrupt is None

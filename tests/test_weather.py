@@ -109,3 +109,13 @@ def test_gap_fill_interpolates_between_neighbours(spark):
     assert [out[t].temperature for t in h] == [0.0, 2.0, 4.0, 6.0, 8.0]
     assert [out[t].weather_code for t in h] == [5, 5, 5, 5, 7]
     assert [out[t].filled for t in h] == [False, True, True, True, False]
+
+
+def test_circular_wind_option(spark):
+    h0, h1 = dt.datetime(2024, 1, 1, 0), dt.datetime(2024, 1, 1, 1)
+    pts = _points(spark, [(1, "d", 1, 1, h0, h1)])
+    hourly = _hourly(spark, [(1, 1, h0, 1.0, 1.0, 0.0, 1, 1.0, 350.0, 1), (1, 1, h1, 1.0, 1.0, 0.0, 1, 1.0, 10.0, 1)])
+    codes = spark.createDataFrame([(1, "x")], "code int, description string")
+    plain = wx.weather_summary(pts, hourly, codes, ["point_id"]).first().wind_direction
+    circ = wx.weather_summary(pts, hourly, codes, ["point_id"], circular_wind=True).first().wind_direction
+    assert plain == 180.0 and min(circ, 360.0 - circ) < 1e-9

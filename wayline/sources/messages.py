@@ -26,13 +26,18 @@ def value_text(value: Column | str = "value") -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")
 
 
-def parse_value(schema: StructType, value: Column | str = "value") -> Column:
+def parse_value(schema: StructType, value: Column | str = "value", corrupt_column: str | None = None) -> Column:
     """The JSON value parsed once into a struct of ``schema`` (timestamps as text).
 
     Permissive: text that is not a JSON object gives all nulls, a field that cannot be
-    read as its type is null, unknown fields are ignored.
+    read as its type is null, unknown fields are ignored. With ``corrupt_column`` the
+    struct also holds the raw text of values that failed to parse.
     """
-    return F.from_json(value_text(value), wire_schema(schema))
+    wire = wire_schema(schema)
+    if corrupt_column is None:
+        return F.from_json(value_text(value), wire)
+    wire = StructType([*wire.fields, StructField(corrupt_column, StringType(), True)])
+    return F.from_json(value_text(value), wire, {"columnNameOfCorruptRecord": corrupt_column})
 
 
 def decoded_fields(schema: StructType, parsed: str = "_d", zone: str = NEW_YORK) -> list[Column]:
@@ -53,15 +58,21 @@ def decode_feed(
     topics: FeedTopics = DEFAULT_TOPICS,
     zone: str = NEW_YORK,
     with_meta: bool = False,
+    corrupt_column: str | None = None,
 ) -> DataFrame:
-    """The messages of one feed decoded to its landed schema (optionally with offsets)."""
+    """The messages of one feed decoded to its landed schema (optionally with offsets).
+
+    ``corrupt_column`` adds a column with the raw text of values that failed to parse.
+    """
     schema = FEED_SCHEMAS[feed]
     msgs = messages.filter(F.col("topic") == topics.topic(feed))
     meta = ["topic", "partition", "offset", "broker_ts"] if with_meta else []
     parsed = msgs.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), parse_value(schema).alias("_d")
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
+        parse_value(schema, "value", corrupt_column).alias("_d"),
     )
-    return parsed.select(*meta, *decoded_fields(schema, "_d", zone))
+    extra = [F.col("_d")[corrupt_column].alias(corrupt_column)] if corrupt_column else []
+    return parsed.select(*meta, *decoded_fields(schema, "_d", zone), *extra)
 
 
 def decode_feeds(

@@ -29,11 +29,14 @@ class MessageSource:
     options: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
 
-    def read_stream(self, spark: SparkSession, topics: FeedTopics = DEFAULT_TOPICS) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, topics: FeedTopics = DEFAULT_TOPICS, only: str | None = None
+    ) -> DataFrame:
+        """The message stream; ``only`` subscribes a bus source to that one topic."""
         if self.format == "kafka":
             reader = (
                 spark.readStream.format("kafka")
-                .option("subscribe", ",".join(topics.all()))
+                .option("subscribe", only or ",".join(topics.all()))
                 .option("startingOffsets", "earliest")
                 .options(**self.options)
             )
@@ -117,7 +120,8 @@ def start_feed_ingest(
     """Start one source -> decode -> watermark -> Parquet query per feed."""
     queries = []
     for feed in feeds:
-        stream = feed_stream(source.read_stream(spark, topics), feed, topics, zone)
+        # Each query reads only its own topic from a bus; a file replay is filtered.
+        stream = feed_stream(source.read_stream(spark, topics, only=topics.topic(feed)), feed, topics, zone)
         queries.append(
             start_parquet_sink(
                 stream, layout.output(feed), layout.checkpoint(feed), available_now=available_now
