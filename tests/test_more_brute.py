@@ -134,3 +134,15 @@ def test_places_and_od_on_real_stays(spark, folder):
         df["destination_place"] = df.destination_place.fillna(-1).astype("int64")
     assert_same(exp, got, ["device_id", "origin_place", "destination_place"],
                 ["trips", "mean_duration_seconds", "total_distance_m"])
+
+
+def test_trip_weather_covers_each_trip_path_point(spark, folder):
+    tw = place_jobs.trip_weather(spark, folder).toPandas()
+    trips = trajectory_jobs.trip_segmentation(spark, folder).toPandas()
+    pts = trajectory_jobs.path_points(spark, folder).toPandas()
+    assert set(tw.trip_id) <= set(trips.trip_id)
+    assert (tw.covered_points <= tw.points).all()
+    assert tw.points.sum() <= len(pts)
+    hw = brute.hourly_weather(folder)
+    ok = tw.mean_temperature.dropna()
+    assert ((ok >= hw.temperature.min() - 1e-9) & (ok <= hw.temperature.max() + 1e-9)).all()

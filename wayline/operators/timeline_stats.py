@@ -71,8 +71,8 @@ def stay_dwell_by_place(parsed: DataFrame, cells_per_degree: int = 1000) -> Data
     )
 
 
-def trip_segmentation(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
-    """Maximal runs of consecutive paths between stays, per device, as trips."""
+def _trip_rows(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
+    """Timed segments with ``_trip`` (the trip's first segment id, null for stays)."""
     timed = timed_segments(parsed).withColumn("_sec", seconds_between("begin_ts", "end_ts"))
     ordered = _order_segments(timed, ["segment_id", "is_stay"], bucket_nanos)
     is_start = (~F.col("is_stay")) & (F.col("prev_is_stay").isNull() | F.col("prev_is_stay"))
@@ -91,6 +91,21 @@ def trip_segmentation(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataF
         "_start_id",
         "_trip",
     )
+    # A stay keeps the last trip before it as ``_last_start`` (it may be its destination).
+    return carried.withColumn("_last_start", F.col("_trip")).withColumn(
+        "_trip", F.when(~F.col("is_stay"), F.col("_trip"))
+    )
+
+
+def trip_membership(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
+    """``segment_id, trip_id`` for every path segment that belongs to a trip."""
+    rows = _trip_rows(parsed, bucket_nanos)
+    return rows.filter(~F.col("is_stay")).select("segment_id", F.col("_trip").alias("trip_id"))
+
+
+def trip_segmentation(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
+    """Maximal runs of consecutive paths between stays, per device, as trips."""
+    carried = _trip_rows(parsed, bucket_nanos)
     paths = carried.filter(~F.col("is_stay"))
     order = F.struct("begin_us", "segment_id")
     trips = paths.groupBy("_trip", "device_id").agg(
@@ -110,7 +125,7 @@ def trip_segmentation(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataF
         "_trip", F.col("activity").alias("main_activity")
     )
     dest = carried.filter(F.col("is_stay") & (F.col("prev_is_stay") == F.lit(False))).select(
-        F.col("_trip"), F.col("segment_id").alias("destination_segment_id")
+        F.col("_last_start").alias("_trip"), F.col("segment_id").alias("destination_segment_id")
     )
     out = trips.join(main_mode, "_trip", "left").join(dest, "_trip", "left")
     return out.select(

@@ -1,4 +1,5 @@
-"""Jobs over stays and trips: place clustering, origin-destination counts, travel modes."""
+"""Jobs over stays and trips: place clustering, origin-destination counts, travel modes,
+weather per trip."""
 
 from __future__ import annotations
 
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from wayline.operators import places as pl
 from wayline.operators import timeline_stats as ts
+from wayline.operators import trajectory as tj
 from wayline.operators import travel_mode as tm
+from wayline.operators.common import most_frequent
 from wayline.plans.trajectory_jobs import parsed_timeline
+from wayline.session import join_small
 from wayline.sources.tables import read_table
 
 
@@ -26,3 +30,39 @@ def travel_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted travel mode of held-out paths (segment id divisible by 5)."""
     examples = tm.path_examples(parsed_timeline(spark, data_dir))
     return tm.fit_and_predict(examples, (F.col("segment_id") % 5) == 0)
+
+
+def trip_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather met on each trip: the stored hourly readings over the trip's path points.
+
+    Each path point of the built trajectory is summarised over its weather cell and
+    hours; the trip takes the duration-weighted temperature, the time spent where it
+    rained and the most frequent point code with its description.
+    """
+    from wayline.operators import weather as wx
+    from wayline.plans.weather_jobs import code_dimension, hourly_readings
+
+    parsed = parsed_timeline(spark, data_dir)
+    members = ts.trip_membership(parsed)
+    traj = tj.trajectory_from_parsed(parsed).filter(F.col("kind") == "path")
+    pts = wx.point_cells(traj.join(members, "segment_id"), lat="lat", lon="lon")
+    codes = code_dimension(spark, data_dir)
+    s = wx.weather_summary(pts, hourly_readings(spark, data_dir), codes, ["segment_id", "point_idx"],
+                           ["trip_id", "device_id", "begin_ts", "end_ts"])
+    s = s.withColumn("_dur", F.unix_seconds("end_ts") - F.unix_seconds("begin_ts"))
+    covered = F.col("temperature").isNotNull()
+    per_trip = s.groupBy("trip_id", "device_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count(F.when(covered, 1)).alias("covered_points"),
+        F.sum(F.when(covered, F.col("_dur") * F.col("temperature"))).alias("_wt"),
+        F.sum(F.when(covered, F.col("_dur"))).alias("_cov"),
+        F.coalesce(F.sum(F.when(F.col("precipitation") > 0, F.col("_dur"))), F.lit(0)).cast("double").alias("wet_seconds"),
+        most_frequent("weather_code").alias("dominant_code"),
+    )
+    dim = codes.select(F.col("code").alias("dominant_code"), F.col("description").alias("dominant_description"))
+    out = join_small(per_trip, dim, "dominant_code", "left")
+    return out.select(
+        "trip_id", "device_id", "points", "covered_points",
+        F.when(F.col("_cov") > 0, F.col("_wt") / F.col("_cov")).alias("mean_temperature"),
+        "wet_seconds", "dominant_code", "dominant_description",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wayline.functions.times import NEW_YORK, local_date
 from wayline.operators import route as rt
 from wayline.schemas import DEFAULT_TOPICS, FEED_SCHEMAS, FEEDS, FeedTopics
-from wayline.session import run_folder
+from wayline.session import join_small, run_folder
 from wayline.sources.messages import decode_feed
 from wayline.sources.tables import table_path
 from wayline.sources.versioned import VersionedTable
@@ -97,7 +97,9 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     mid = msgs.groupBy("topic", "partition").agg(
         ((F.min("offset") + F.max("offset")) / 2).alias("_mid")
     )
-    tagged = msgs.join(F.broadcast(mid), ["topic", "partition"]).withColumn("_first", F.col("offset") <= F.col("_mid"))
+    tagged = join_small(msgs, mid, ["topic", "partition"], "inner").withColumn(
+        "_first", F.col("offset") <= F.col("_mid")
+    )
     tagged.filter("_first").drop("_mid", "_first").write.parquet(f"{root}/source/part-1")
     layout = IngestLayout(f"{root}/ingest")
     source = MessageSource(path=f"{root}/source/*")
