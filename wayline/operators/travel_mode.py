@@ -65,7 +65,7 @@ def path_examples(parsed: DataFrame) -> DataFrame:
     return out.na.fill(0.0, list(FEATURES))
 
 
-def fit_and_predict(examples: DataFrame, test: Column, seed: int = 7, trees: int = 60) -> DataFrame:
+def fit_and_predict(examples: DataFrame, test: Column, seed: int = 7, trees: int = 40, depth: int = 8) -> DataFrame:
     """Train on rows where ``test`` is false; predict a training label for the others."""
     train = examples.filter(~test)
     held = examples.filter(test)
@@ -74,7 +74,7 @@ def fit_and_predict(examples: DataFrame, test: Column, seed: int = 7, trees: int
         indexer,
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         RandomForestClassifier(labelCol="label_idx", featuresCol="features", numTrees=trees,
-                               maxDepth=10, seed=seed),
+                               maxDepth=depth, seed=seed),
     ]).fit(train)
     pred = model.transform(held)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
