@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from wayline.operators import weather as wx
 from wayline.schemas import CODE_PAGES, WEATHER_RESPONSES

@@ -13,8 +13,8 @@ from wayline.functions.times import NEW_YORK
 from wayline.operators import feed_stats as fs
 from wayline.operators import route as rt
 from wayline.operators.feeds import feed_fan_out, to_wire
-from wayline.plans.weather_jobs import code_dimension, hourly_readings, point_summaries, weather_points
-from wayline.schemas import DEFAULT_TOPICS, FEEDS, FeedTopics
+from wayline.plans.weather_jobs import hourly_readings, point_summaries, weather_points
+from wayline.schemas import DEFAULT_TOPICS, FeedTopics
 from wayline.session import join_small, run_folder, spread
 from wayline.sources.messages import decode_feeds, is_single_json_object, json_type
 from wayline.sources.tables import read_table
