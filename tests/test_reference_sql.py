@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
-from wayline.plans import feed_jobs, reference_sql, trajectory_jobs
+from wayline.plans import feed_jobs, reference_sql, trajectory_jobs, weather_jobs
 from wayline.sources.tables import table_path
 
 CASES = {
@@ -21,9 +23,16 @@ CASES = {
     "fleet_usage_by_vehicle_type": (reference_sql.FLEET_USAGE_BY_VEHICLE_TYPE, feed_jobs.fleet_usage_by_vehicle_type,
                                     ["vehicle_type", "fuel_type"]),
     "device_registry_upsert": (reference_sql.DEVICE_REGISTRY_UPSERT, feed_jobs.device_registry_upsert, ["device_id"]),
+    "path_points": (reference_sql.PATH_POINTS, trajectory_jobs.path_points, ["segment_id", "point_idx"]),
+    "timeline_rejects": (reference_sql.TIMELINE_REJECTS, trajectory_jobs.timeline_rejects, ["segment_id"]),
+    "trajectory_start_override": (reference_sql.TRAJECTORY_START_OVERRIDE, trajectory_jobs.trajectory_start_override,
+                                  ["segment_id"]),
+    "hourly_weather": (reference_sql.HOURLY_WEATHER, weather_jobs.hourly_weather, ["cell_y", "cell_x", "hour_utc"]),
+    "weather_daily_by_cell": (reference_sql.WEATHER_DAILY_BY_CELL, weather_jobs.weather_daily_by_cell,
+                              ["cell_y", "cell_x", "local_date"]),
 }
 
-TABLES = ("timeline", "trajectory_points", "devices")
+TABLES = ("timeline", "trajectory_points", "devices", "weather_responses")
 
 
 def _normalise(df: pd.DataFrame, key):
@@ -33,6 +42,8 @@ def _normalise(df: pd.DataFrame, key):
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         elif out[c].dtype.kind == "M":
             out[c] = pd.to_datetime(out[c])
+        elif out[c].dtype == object and isinstance(out[c].dropna().iloc[0] if out[c].notna().any() else None, dt.date):
+            out[c] = pd.to_datetime(out[c])
     out = out.sort_values(key, na_position="first").reset_index(drop=True)
     return out
 

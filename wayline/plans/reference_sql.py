@@ -139,3 +139,104 @@ SELECT device_id, segment_id, point_idx,
   lon, lat
 FROM u
 """
+
+_PATHS = f"""
+WITH t AS (SELECT DISTINCT ON (segment_id) * FROM timeline),
+p AS (
+  SELECT segment_id, device_id, longitude,
+    regexp_replace(regexp_replace(coords, '\\s*,\\s*', ',', 'g'), '^\\s+|\\s+$', '', 'g') AS norm
+  FROM t WHERE longitude IS NULL OR isnan(longitude)
+),
+s AS (SELECT *, string_split_regex(norm, '\\s+') AS pts FROM p WHERE norm IS NOT NULL AND norm <> ''),
+good AS (SELECT * FROM s WHERE list_bool_and(list_transform(pts, lambda x: regexp_full_match(x, '{POINT_RE}'))))
+"""
+
+PATH_POINTS = _PATHS + """
+SELECT segment_id, device_id, CAST(unnest(range(len(pts))) AS INTEGER) AS point_idx,
+  CAST(round(CAST(split_part(unnest(pts), ',', 1) AS DECIMAL(38,18)), 6) AS DOUBLE) AS lon,
+  CAST(round(CAST(split_part(unnest(pts), ',', 2) AS DECIMAL(38,18)), 6) AS DOUBLE) AS lat,
+  CAST(len(pts) AS INTEGER) AS points
+FROM good
+"""
+
+TIMELINE_REJECTS = f"""
+WITH t AS (SELECT DISTINCT ON (segment_id) * FROM timeline),
+p AS (
+  SELECT segment_id, device_id, coords,
+    CASE WHEN regexp_full_match(begin_text, '{ISO_RE}') THEN TRY_CAST(begin_text AS TIMESTAMPTZ) END AS b,
+    CASE WHEN regexp_full_match(end_text, '{ISO_RE}') THEN TRY_CAST(end_text AS TIMESTAMPTZ) END AS e,
+    longitude IS NOT NULL AND NOT isnan(longitude) AS is_stay,
+    regexp_replace(regexp_replace(coords, '\\s*,\\s*', ',', 'g'), '^\\s+|\\s+$', '', 'g') AS norm
+  FROM t
+),
+q AS (
+  SELECT *, norm IS NOT NULL AND norm <> '' AND list_bool_and(list_transform(string_split_regex(norm, '\\s+'),
+    lambda x: regexp_full_match(x, '{POINT_RE}'))) AS usable
+  FROM p
+)
+SELECT segment_id, device_id,
+  CASE WHEN b IS NULL OR e IS NULL THEN 'bad_time'
+       WHEN e < b THEN 'end_before_begin'
+       WHEN NOT is_stay AND NOT coalesce(usable, false) THEN 'bad_path' END AS reason
+FROM q
+WHERE b IS NULL OR e IS NULL OR e < b OR (NOT is_stay AND NOT coalesce(usable, false))
+"""
+
+TRAJECTORY_START_OVERRIDE = f"""
+WITH t AS (SELECT DISTINCT ON (segment_id) segment_id, device_id, begin_text FROM timeline),
+p AS (SELECT *, CASE WHEN regexp_full_match(begin_text, '{ISO_RE}') THEN TRY_CAST(begin_text AS TIMESTAMPTZ) END AS b FROM t),
+f AS (SELECT DISTINCT ON (device_id) device_id, segment_id FROM p WHERE b IS NOT NULL ORDER BY device_id, b, segment_id),
+o AS (
+  SELECT p.segment_id, p.device_id, p.begin_text AS old_text,
+    CASE WHEN f.segment_id IS NOT NULL
+         THEN substr(p.begin_text, 1, 11) || '14:30:00' || substr(p.begin_text, 20) ELSE p.begin_text END AS begin_text
+  FROM p LEFT JOIN f ON p.segment_id = f.segment_id
+)
+SELECT segment_id, device_id, begin_text,
+  CASE WHEN regexp_full_match(begin_text, '{ISO_RE}') THEN TRY_CAST(begin_text AS TIMESTAMPTZ) END AS begin_ts,
+  begin_text IS DISTINCT FROM old_text AS overridden
+FROM o
+"""
+
+HOURLY_WEATHER = """
+WITH r AS (
+  SELECT response_id, requested_at, CAST(floor(request_lat * 10) AS INTEGER) AS cell_y,
+    CAST(floor(request_lon * 10) AS INTEGER) AS cell_x, CAST(body AS JSON) -> '$.hourly' AS h
+  FROM weather_responses
+  WHERE status_code = 200 AND json_valid(body) AND json_type(CAST(body AS JSON) -> '$.hourly') = 'OBJECT'
+),
+x AS (
+  SELECT response_id, requested_at, cell_y, cell_x, h, unnest(range(CAST(json_array_length(h -> '$.time') AS INTEGER))) AS k
+  FROM r
+),
+v AS (
+  SELECT cell_y, cell_x, response_id, requested_at,
+    (strptime(h ->> ('$.time[' || k || ']'), '%Y-%m-%dT%H:%M') AT TIME ZONE 'America/New_York') AS hour_utc,
+    TRY_CAST(h ->> ('$.temperature_2m[' || k || ']') AS DOUBLE) AS temperature,
+    TRY_CAST(h ->> ('$.relative_humidity_2m[' || k || ']') AS DOUBLE) AS humidity,
+    TRY_CAST(h ->> ('$.precipitation[' || k || ']') AS DOUBLE) AS precipitation,
+    TRY_CAST(TRY_CAST(h ->> ('$.weather_code[' || k || ']') AS DOUBLE) AS INTEGER) AS weather_code,
+    TRY_CAST(h ->> ('$.wind_speed_10m[' || k || ']') AS DOUBLE) AS wind_speed,
+    TRY_CAST(h ->> ('$.wind_direction_10m[' || k || ']') AS DOUBLE) AS wind_direction
+  FROM x
+)
+SELECT DISTINCT ON (cell_y, cell_x, hour_utc) cell_y, cell_x, hour_utc, temperature, humidity, precipitation,
+  weather_code, wind_speed, wind_direction, response_id
+FROM v ORDER BY cell_y, cell_x, hour_utc, requested_at DESC, response_id DESC
+"""
+
+WEATHER_DAILY_BY_CELL = """
+WITH h AS (""" + HOURLY_WEATHER + """),
+d AS (SELECT *, CAST(timezone('America/New_York', hour_utc) AS DATE) AS local_date FROM h),
+m AS (
+  SELECT cell_y, cell_x, local_date, weather_code,
+    row_number() OVER (PARTITION BY cell_y, cell_x, local_date ORDER BY count(*) DESC, weather_code) AS r
+  FROM d WHERE weather_code IS NOT NULL GROUP BY cell_y, cell_x, local_date, weather_code
+)
+SELECT d.cell_y, d.cell_x, d.local_date, count(*) AS hours, min(temperature) AS min_temperature,
+  max(temperature) AS max_temperature, avg(temperature) AS mean_temperature,
+  sum(precipitation) AS total_precipitation, count(*) FILTER (WHERE precipitation > 0) AS wet_hours,
+  any_value(m.weather_code) AS dominant_code
+FROM d LEFT JOIN m ON d.cell_y = m.cell_y AND d.cell_x = m.cell_x AND d.local_date = m.local_date AND m.r = 1
+GROUP BY d.cell_y, d.cell_x, d.local_date
+"""
