@@ -104,32 +104,45 @@ def trip_membership(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFra
 
 
 def trip_segmentation(parsed: DataFrame, bucket_nanos: int = DAY_NANOS) -> DataFrame:
-    """Maximal runs of consecutive paths between stays, per device, as trips."""
+    """Maximal runs of consecutive paths between stays, per device, as trips.
+
+    Path rows and the stay that ends each trip are aggregated in one pass, first per
+    trip and activity, then per trip, so the ordered rows are read by one branch.
+    """
     carried = _trip_rows(parsed, bucket_nanos)
-    paths = carried.filter(~F.col("is_stay"))
+    path = ~F.col("is_stay")
+    ends_trip = F.col("is_stay") & (F.col("prev_is_stay") == F.lit(False))
+    rows = carried.filter(path | ends_trip).withColumn(
+        "_key", F.when(path, F.col("_trip")).otherwise(F.col("_last_start"))
+    ).filter(F.col("_key").isNotNull())
     order = F.struct("begin_us", "segment_id")
-    trips = paths.groupBy("_trip", "device_id").agg(
-        F.min("begin_ts").alias("start_ts"),
-        F.max_by("end_ts", order).alias("end_ts"),
-        F.count(F.lit(1)).alias("segments"),
-        F.sum("distance").alias("distance_m"),
-        F.max("_origin").alias("origin_segment_id"),
-    )
-    modes = (
-        paths.filter(F.col("activity").isNotNull())
-        .groupBy("_trip", "activity")
-        .agg(F.sum("_sec").alias("_dur"))
-    )
-    best = Window.partitionBy("_trip").orderBy(F.col("_dur").desc(), F.col("activity").asc())
-    main_mode = modes.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1).select(
-        "_trip", F.col("activity").alias("main_activity")
-    )
-    dest = carried.filter(F.col("is_stay") & (F.col("prev_is_stay") == F.lit(False))).select(
-        F.col("_last_start").alias("_trip"), F.col("segment_id").alias("destination_segment_id")
-    )
-    out = trips.join(main_mode, "_trip", "left").join(dest, "_trip", "left")
-    return out.select(
-        F.col("_trip").alias("trip_id"),
+    per_activity = rows.groupBy(
+        "_key", "device_id", path.alias("_path"), F.when(path, F.col("activity")).alias("_act")
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("distance").alias("_dist"),
+        F.min("begin_ts").alias("_start"),
+        F.max_by("end_ts", order).alias("_end"),
+        F.max(order).alias("_last"),
+        F.max("_origin").alias("_origin"),
+        F.max("segment_id").alias("_seg"),
+        F.sum("_sec").alias("_dur"),
+    )
+    on_path = F.col("_path")
+    named = on_path & F.col("_act").isNotNull()
+    trips = per_activity.groupBy("_key", "device_id").agg(
+        F.min(F.when(on_path, F.col("_start"))).alias("start_ts"),
+        F.max_by(F.col("_end"), F.when(on_path, F.col("_last"))).alias("end_ts"),
+        F.sum(F.when(on_path, F.col("_n"))).alias("segments"),
+        F.sum(F.when(on_path, F.col("_dist"))).alias("distance_m"),
+        # Largest summed duration, then the smallest activity text.
+        F.min_by(F.col("_act"), F.when(named, F.struct((-F.col("_dur")).alias("d"), F.col("_act").alias("a"))))
+        .alias("main_activity"),
+        F.max(F.when(on_path, F.col("_origin"))).alias("origin_segment_id"),
+        F.max(F.when(~on_path, F.col("_seg"))).alias("destination_segment_id"),
+    )
+    return trips.select(
+        F.col("_key").alias("trip_id"),
         "device_id",
         "start_ts",
         "end_ts",
