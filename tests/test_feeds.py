@@ -21,6 +21,7 @@ def messages(spark, topic, values):
 
 
 def test_decode_is_permissive(spark):
+    # Values made up for the test, including deliberately broken JSON.
     vals = [
         "not json",
         json.dumps({"id": "a", "year": "bad", "speed": 12, "location": [10.50, -20.25],
@@ -39,6 +40,7 @@ def test_decode_is_permissive(spark):
 
 
 def test_reject_reasons(spark):
+    # Values made up for the test: truncated, trailing text, invalid UTF-8, wrong types.
     vals = [
         '{"id": "a", "deviceId": "d", "timestamp": "2024-03-04 10:00:00", "speed": 1.5, "year": 2020}',
         '{"id": "b", "speed": "n/a"}',
@@ -59,6 +61,7 @@ def test_reject_reasons(spark):
 
 
 def observation_rows(spark):
+    # One point with readings made up for the test.
     schema = (
         "point_id long, device_id string, latitude double, longitude double, end_ts timestamp, speed double, "
         "gps_speed double, heading string, make string, model string, model_year int, fuel_type string, "
@@ -93,6 +96,7 @@ def test_fan_out_round_trips_through_decode(spark):
 
 
 def test_corrupt_record_column(spark):
+    # "not json" is a deliberately corrupted value made up for the test.
     out = decode_feed(messages(spark, "gps_data", ["not json", '{"id": "a"}']), "gps_data",
                       corrupt_column="_corrupt").orderBy("id").collect()
     bad = [r for r in out if r.id is None][0]

@@ -36,6 +36,7 @@ def _brute(stays, radius):
 
 
 def test_clusters_equal_union_find(spark):
+    # Stays made up for the test around a few centres, one chain and the equator.
     rnd = random.Random(5)
     stays = []
     seg = 1

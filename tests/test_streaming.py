@@ -52,6 +52,7 @@ def _write_messages(spark, folder, rows):
 
 
 def _vehicle(i, ts_text, broker):
+    """A vehicle message made up for the test."""
     value = json.dumps({"id": f"v{i}", "deviceId": "d1", "timestamp": ts_text, "speed": 10.0 + i})
     return (None, value.encode(), "vehicle_data", 0, i, broker, 0)
 

@@ -92,6 +92,8 @@ def test_path_coordinates_round_half_up_stays_unchanged(spark):
 
 
 def test_reject_reasons_and_law(spark):
+    # Rows made up for the test: an empty time, an end before its begin, a path
+    # without coordinates and a stay with a NaN longitude.
     rows = [
         stay(1, 0, 10),
         dict(segment_id=2, device_id="d1", begin_text="", end_text=iso(3), longitude=1.0),
@@ -108,6 +110,7 @@ def test_reject_reasons_and_law(spark):
 
 
 def test_first_begin_override(spark):
+    # Timeline rows made up for the test; "garbage" is a deliberately unparsable time.
     rows = [
         dict(segment_id=1, device_id="d1", begin_text="2024-01-01T03:04:05.678Z"),
         dict(segment_id=2, device_id="d1", begin_text="2024-01-01T05:00:00Z"),

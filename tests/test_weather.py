@@ -23,6 +23,7 @@ def response(rid, lat, lon, day, times, temps, codes, requested, status=200, bod
 
 
 def test_hourly_weather_latest_fetch_wins_and_local_hours_become_instants(spark):
+    # Responses made up for the test; the last one is a deliberately truncated body.
     t0 = dt.datetime(2024, 3, 11, 0, 0)
     rows = [
         response(1, 35.15, -79.85, "2024-03-10", ["2024-03-10T01:00", "2024-03-10T03:00"], [1.0, None], [3, 61], t0),
@@ -39,6 +40,7 @@ def test_hourly_weather_latest_fetch_wins_and_local_hours_become_instants(spark)
     assert out[dt.datetime(2024, 3, 10, 6)].cell_y == 351 and out[dt.datetime(2024, 3, 10, 6)].cell_x == -799
 
 
+# A code page made up for the test.
 PAGE = """<html><body>
 <table><tr><td>1</td><td>note</td></tr></table>
 <table><tr><th>Code</th><th>Description</th></tr>
