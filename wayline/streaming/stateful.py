@@ -93,8 +93,16 @@ def latest_positions(vehicle: DataFrame) -> DataFrame:
     return agg.select("device_id", "_p.event_ts", "_p.lat", "_p.lon", "_p.speed")
 
 
-def vehicle_weather_pairs(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
-    """Stream-stream inner join on device and event time; every matching pair is kept."""
+def vehicle_weather_pairs(vehicle: DataFrame, weather: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Stream-stream inner join on device and event time; every matching pair is kept.
+
+    Without ``watermark`` both sides keep every record in state, so a record pairs
+    however late its partner arrives. With a watermark on both sides, the equality on
+    event time lets Spark drop records older than the watermark from the state.
+    """
+    if watermark:
+        vehicle = vehicle.withWatermark("timestamp", watermark)
+        weather = weather.withWatermark("timestamp", watermark)
     v = vehicle.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()).select(
         F.col("id").alias("vehicle_id"), F.col("deviceId").alias("device_id"),
         F.col("timestamp").alias("event_ts"), "speed",
