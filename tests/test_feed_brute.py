@@ -174,3 +174,35 @@ def test_incident_status_merge(spark, folder, decoded):
     got = feed_jobs.incident_status_merge(spark, folder).toPandas()
     assert_same(exp, got, ["incident_id"], ["device_id", "type", "status", "description", "first_seen",
                                             "last_seen", "updates"])
+
+
+def test_publish_feeds_on_real_points(spark, folder):
+    from wayline.sources.messages import decode_feeds
+    from wayline.plans import weather_jobs
+
+    pub = feed_jobs.publish_feeds(spark, folder)
+    msgs = pub.selectExpr("topic", "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value",
+                          "0 AS partition", "CAST(0 AS BIGINT) AS offset", "current_timestamp() AS timestamp",
+                          "0 AS timestampType")
+    d = decode_feeds(msgs).toPandas()
+    points = weather_jobs.enrich_weather(spark, folder).toPandas()
+    assert len(d) == 5 * len(points)
+    assert (d.groupby("topic").size() == len(points)).all()
+    assert d.id.is_unique
+    keys = pub.toPandas().set_index("key")
+    assert set(keys.index) == set(d.id)
+    again = set(feed_jobs.publish_feeds(spark, folder).toPandas().key)
+    assert again == set(keys.index)
+
+    reg = pd.read_parquet(f"{folder}/devices.parquet").set_index("device_id")
+    v = d[d.topic == "vehicle_data"]
+    known = v[v.deviceId.isin(reg.index)]
+    assert (known.make.values == reg.loc[known.deviceId, "make"].values).all()
+    g = d[d.topic == "gps_data"]
+    want = reg.vehicle_type.reindex(g.deviceId).fillna("private").values
+    assert (g.vehicleType.values == want).all()
+
+    pts = pd.read_parquet(f"{folder}/trajectory_points.parquet").drop_duplicates("point_id")
+    pts["end"] = pd.to_datetime(pts.end_text, format="%Y-%m-%d %H:%M:%S%z", errors="coerce", utc=True)
+    ends = set(pts[pts.point_id.isin(points.point_id)].end.dt.tz_localize(None))
+    assert set(v.timestamp) <= ends
