@@ -67,6 +67,9 @@ def path_examples(parsed: DataFrame) -> DataFrame:
 
 def fit_and_predict(examples: DataFrame, test: Column, seed: int = 7, trees: int = 40, depth: int = 8) -> DataFrame:
     """Train on rows where ``test`` is false; predict a training label for the others."""
+    # Training reads the examples several times; keep them for the fit, then write the
+    # (small) predictions once and release the examples.
+    examples = examples.persist()
     train = examples.filter(~test)
     held = examples.filter(test)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep").fit(train)
@@ -78,5 +81,7 @@ def fit_and_predict(examples: DataFrame, test: Column, seed: int = 7, trees: int
     ]).fit(train)
     pred = model.transform(held)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return back.transform(pred).select("segment_id", "label", "predicted")
+    out = back.transform(pred).select("segment_id", "label", "predicted").checkpoint()
+    examples.unpersist()
+    return out
 
