@@ -134,3 +134,16 @@ def test_stream_last_position_equals_batch(spark, smoke_dir):
     a = _sorted(stream_jobs.stream_device_last_position(spark, smoke_dir), cols)
     b = _sorted(feed_jobs.device_last_position(spark, smoke_dir), cols)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_registration_never_drops_a_managed_table(spark, smoke_dir):
+    spark.sql("DROP TABLE IF EXISTS gps_data")
+    spark.range(3).write.saveAsTable("gps_data")
+    try:
+        with pytest.raises(RuntimeError):
+            stream_jobs.register_landed_tables(spark, smoke_dir)
+        assert spark.table("gps_data").count() == 3
+    finally:
+        spark.sql("DROP TABLE IF EXISTS gps_data")
+    cols = stream_jobs.register_landed_tables(spark, smoke_dir).toPandas()
+    assert len(cols) == 41

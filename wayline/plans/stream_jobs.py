@@ -113,15 +113,19 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_tables(spark: SparkSession, folders: dict[str, str], database: str | None = None) -> list[str]:
     """Register each landed folder as a catalog table; registering again is a no-op.
 
-    A table already registered over another folder is re-pointed (it is external, so
-    dropping its definition leaves the files alone).
+    An external table of the same name over another folder is re-pointed: dropping
+    its definition leaves its files alone. A managed table of that name is never
+    dropped; registration stops with an error instead.
     """
     names = []
     for feed, folder in folders.items():
         name = f"{database}.{feed}" if database else feed
         if spark.catalog.tableExists(name):
             loc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").first()
-            if loc is None or not str(loc["data_type"]).rstrip("/").endswith(folder.rstrip("/").split(":", 1)[-1]):
+            same = loc is not None and str(loc["data_type"]).rstrip("/").endswith(folder.rstrip("/").split(":", 1)[-1])
+            if not same:
+                if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                    raise RuntimeError(f"table {name} exists and is not an external table over landed files")
                 spark.sql(f"DROP TABLE {name}")
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, path=folder, source="parquet")
