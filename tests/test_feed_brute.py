@@ -101,6 +101,7 @@ def route_brute(decoded: pd.DataFrame) -> pd.DataFrame:
     out["camera_id"] = firsts["traffic_data"].reindex(v.index).cameraId
     w = firsts["weather_data"].reindex(v.index)
     out["temperature"], out["weather_type"], out["air_quality"] = w.temperature, w.weatherType, w.airQualityIndex
+    out["precipitation"] = w.precipitation
     e = firsts["emergency_data"].reindex(v.index)
     out["incident_id"], out["incident_type"], out["incident_status"] = e.incidentId, e.type, e.status
     return out.reset_index().rename(columns={"deviceId": "device_id", "timestamp": "event_ts"})

@@ -146,3 +146,18 @@ def test_trip_weather_covers_each_trip_path_point(spark, folder):
     hw = brute.hourly_weather(folder)
     ok = tw.mean_temperature.dropna()
     assert ((ok >= hw.temperature.min() - 1e-9) & (ok <= hw.temperature.max() + 1e-9)).all()
+
+
+def test_route_weather_by_cell(spark, folder):
+    r = route_brute(brute.decode_all(folder))
+    r = r[r.lat.notna() & r.lon.notna()].copy()
+    r["cell_y"], r["cell_x"] = np.floor(r.lat * 10).astype(int), np.floor(r.lon * 10).astype(int)
+    r["local_date"] = r.event_ts.dt.tz_localize("UTC").dt.tz_convert("America/New_York").dt.date
+    r["wet"] = (r.precipitation.astype(float) > 0).astype(int)
+    exp = r.groupby(["cell_y", "cell_x", "local_date"]).agg(
+        positions=("device_id", "size"), devices=("device_id", "nunique"),
+        mean_temperature=("temperature", "mean"), wet_positions=("wet", "sum"),
+        mean_air_quality=("air_quality", "mean")).reset_index()
+    got = feed_jobs.route_weather_by_cell(spark, folder).toPandas()
+    assert_same(exp, got, ["cell_y", "cell_x", "local_date"],
+                ["positions", "devices", "mean_temperature", "wet_positions", "mean_air_quality"])

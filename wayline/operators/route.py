@@ -81,6 +81,23 @@ def route_hourly_rollup(route: DataFrame) -> DataFrame:
     )
 
 
+def route_weather_by_cell(route: DataFrame, zone: str = "America/New_York") -> DataFrame:
+    """Per weather cell and local day: positions, vehicles and the weather they reported."""
+    from wayline.functions.times import local_date
+
+    r = route.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return r.groupBy(
+        cell_index("lat").alias("cell_y"), cell_index("lon").alias("cell_x"),
+        local_date("event_ts", zone).alias("local_date"),
+    ).agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.countDistinct("device_id").alias("devices"),
+        F.avg("temperature").alias("mean_temperature"),
+        F.count(F.when(F.col("precipitation") > 0, 1)).alias("wet_positions"),
+        F.avg("air_quality").alias("mean_air_quality"),
+    )
+
+
 def incident_route_proximity(route: DataFrame, emergency: DataFrame, window_s: int = 900) -> DataFrame:
     """Devices that passed an active incident: same cell, within ``window_s`` seconds.
 

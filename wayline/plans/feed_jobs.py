@@ -190,6 +190,11 @@ def route_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.route_hourly_rollup(route_records(spark, data_dir))
 
 
+def route_weather_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route positions per weather cell and local day with the weather they reported."""
+    return rt.route_weather_by_cell(route_records(spark, data_dir))
+
+
 def incident_route_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_messages(spark, data_dir)
     return rt.incident_route_proximity(rt.route_table(d), d.filter(F.col("feed") == "emergency_data"))
