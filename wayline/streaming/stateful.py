@@ -183,7 +183,7 @@ def session_state_fn(gap_s: int = SESSION_GAP_S):
     return fn
 
 
-def device_sessions(vehicle: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+def device_sessions(vehicle: DataFrame, gap_s: int = SESSION_GAP_S, redelivery_window: str | None = None) -> DataFrame:
     """Sessions per device: records closer than ``gap_s`` seconds share a session.
 
     Redelivered records (same id) count once. The per-device state is the list of
@@ -191,7 +191,14 @@ def device_sessions(vehicle: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame
     sessions merges them, so the result does not depend on arrival order.
     """
     v = vehicle.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-    v = v.withColumn("_rk", record_key()).dropDuplicates(["_rk"])
+    v = v.withColumn("_rk", record_key())
+    if redelivery_window:
+        # Copies arrive within this much broker time of each other; record keys leave
+        # the de-duplication state after it. Broker time follows arrival, so records
+        # late in event time are still counted.
+        v = v.withWatermark("broker_ts", redelivery_window).dropDuplicatesWithinWatermark(["_rk"])
+    else:
+        v = v.dropDuplicates(["_rk"])
     v = v.select(F.col("deviceId"), F.unix_micros("timestamp").alias("ts_us"), "speed")
     return v.groupBy("deviceId").applyInPandasWithState(
         session_state_fn(gap_s), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
