@@ -1,33 +1,21 @@
-"""A bitmap of fixed size that tells which ids may be in a table.
+"""Leave the texts of most unneeded documents out of a shuffle.
 
-Joins that need the texts of some documents use it to leave the other texts out of the
-shuffle. It has false positives and no false negatives, so it never changes a result; when
-the table holds far more ids than the bitmap has bits, it merely stops saving work.
+A join that needs the texts of some documents would shuffle all of them. Before it, ids are
+hashed to a fixed number of cells, and the occupied cells, whose number has that bound, are
+broadcast. Rows of other cells cannot match. A large share of needed ids merely saves less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 22
-
-
-def id_filter(ids: DataFrame, column: str, bits: int = BITS) -> Callable[[Column], Column]:
-    """A condition on a column: could its value be among ``ids[column]``?"""
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
-    cells = ids.select(place(F.col(column)).alias("p")).groupBy(F.expr("p div 32").alias("cell"))
-    bitmap = np.zeros(bits // 32, np.uint32)
-    for r in cells.agg(F.bit_or(F.expr("shiftleft(1L, int(p % 32))")).alias("bits")).collect():
-        bitmap[r.cell] = r.bits
-    data = F.lit(bytearray(bitmap.astype("<u4").tobytes()))
+CELLS = 1 << 18
 
-    def may_hold(c: Column) -> Column:
-        p = place(c)
-        byte = F.conv(F.hex(F.substring(data, (F.floor(p / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-        return F.getbit(byte, (p % 8).cast("int")) == 1
 
-    return may_hold
+def possible_matches(df: DataFrame, ids: DataFrame, column: str = "id", cells: int = CELLS) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among ``ids[column]``: all that are, and some
+    others."""
+    cell = F.pmod(F.xxhash64(column), F.lit(cells))
+    occupied = ids.select(cell.alias("_cell")).distinct()
+    return df.join(F.broadcast(occupied), cell == F.col("_cell"), "left_semi")

@@ -1,8 +1,9 @@
 """Removal of lines that were said before, by an exact set-similarity join.
 
-A line is the set of its distinct lower-case words. Words are ordered by rarity, so two
-lines with a Jaccard similarity of at least ``threshold`` share one of their first few
-words. Only these prefixes are shuffled. Each line first meets the earliest line of each
+A line is the set of its distinct lower-case words. Words are ordered by rarity: longer
+words first, as they are rarer in any language, but the most frequent of them last. So two
+lines with a Jaccard similarity of at least ``threshold`` share two of their first few
+words (one, if they have only one), and few other lines do. Only these prefixes are shuffled. Each line first meets the earliest line of each
 of its prefix words; only lines which that does not decide meet the other earlier lines,
 so that many variants of one line are not compared in pairs. Length and position bounds
 come before the exact comparison.
@@ -13,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.llm.id_filter import id_filter
+from wayline.llm.id_filter import possible_matches
 
 COMMON_WORDS = 100
+LONG_WORD = 7
 
 
 def line_words(line: Column) -> Column:
     """Distinct lower-case words of a line, split at white space."""
-    return F.array_distinct(F.split(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")), " "))
+    return F.array_distinct(F.array_remove(F.split(F.lower(line), r"\s+"), ""))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -30,71 +32,82 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def common_words(documents: DataFrame, count: int = COMMON_WORDS) -> list[str]:
-    """The most frequent words, rarest first. They only set the order in which words are
-    compared, so estimates from one sketch over all texts do."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {count}, {100 * count})").alias("top")).first().top or []
-    return [t.item for t in reversed(top) if t.item]
+    """The most frequent long words, rarest first. They only set the order in which words
+    are compared, so estimates from one sketch over all texts do."""
+    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w) >= LONG_WORD)
+    top = documents.select(F.explode(words).alias("word")).agg(
+        F.expr(f"approx_top_k(word, {count}, {100 * count})").alias("top")
+    ).first().top
+    return [t.item for t in reversed(top or [])]
+
+
+def _rank(word: Column) -> Column:
+    """A number that stands for the word and is smaller for a longer one."""
+    return F.shiftleft((F.lit(127) - F.least(F.length(word), F.lit(127))).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
 
 
 def _prefix_rows(lines: DataFrame, common: list[str], threshold: float) -> DataFrame:
     """One row per line and prefix word: its hash, the line, its size and the word's rank."""
     frequent = F.array(*map(F.lit, common)) if common else F.array().cast("array<string>")
-    rare = F.array_sort(F.transform(F.array_except("words", frequent), lambda w: F.xxhash64(w)))
-    ordered = F.concat(rare, F.transform(F.array_intersect(frequent, F.col("words")), lambda w: F.xxhash64(w)))
+    rare = F.array_sort(F.transform(F.array_except("words", frequent), _rank))
+    ordered = F.concat(rare, F.transform(F.array_intersect(frequent, F.col("words")), _rank))
     sized = lines.select("id", "pos", F.xxhash64("line").alias("same"), line_words(F.col("line")).alias("words"))
     sized = sized.withColumn("size", F.size("words"))
-    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 2
     return sized.select("id", "pos", "same", "size", F.posexplode(F.slice(ordered, F.lit(1), length)).alias("rank", "word"))
 
 
-def _possible(a: str, b: str, threshold: float) -> Column:
-    """Length and position bounds: can two lines that share this word reach the threshold?"""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    needed = (size_a + size_b) * (threshold / (1 + threshold)) - 1e-9
-    left = F.least(size_a - F.col(f"{a}.rank"), size_b - F.col(f"{b}.rank"))
-    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (left >= needed)
-
+def _candidates(rows: DataFrame, early: str, late: str, threshold: float) -> DataFrame:
+    """Pairs of lines that pass the length and position bounds with two shared words.
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Later lines of the pairs ``early, late`` whose word sets reach the threshold."""
-    early = sets.select(F.col("at").alias("early"), F.col("words").alias("a"))
-    late = sets.select(F.col("at").alias("late"), F.col("words").alias("b"))
+    ``rows`` has the fields of both lines, one row per shared word.
+    """
+    size_a, size_b = F.col(f"{early}_size"), F.col(f"{late}_size")
+    needed = (size_a + size_b) * (threshold / (1 + threshold)) - 1e-9
+    # The second shared word may stand one place further on than the first.
+    left = F.least(size_a - F.col(f"{early}_rank"), size_b - F.col(f"{late}_rank")) + 1
+    fits = (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (left >= needed)
+    keys = [f"{side}_{part}" for side in (early, late) for part in ("id", "pos")]
+    pairs = rows.filter(fits).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(F.least(size_a, size_b)).alias("size"))
+    return pairs.filter((F.col("n") > 1) | (F.col("size") == 1)).toDF("a_id", "a_pos", "b_id", "b_pos", "n", "size").drop("n", "size").checkpoint()
+
+
+def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """The later lines ``id, pos`` of the pairs whose word sets reach the threshold."""
+    places = pairs.select(F.col("a_id").alias("id"), F.col("a_pos").alias("pos")).unionAll(pairs.select("b_id", "b_pos"))
+    places = places.groupBy("id").agg(F.collect_set("pos").alias("places"))
+    texts = possible_matches(documents, places).join(places, "id")
+    sets = texts.withColumn("lines", F.split("text", "\n")).select(
+        "id", F.explode(F.transform("places", lambda p: F.struct(p.alias("pos"), F.element_at("lines", p + 1).alias("line")))).alias("l")
+    ).select("id", "l.pos", F.transform(line_words(F.col("l.line")), lambda w: F.hash(w)).alias("words"))
+    early, late = (sets.toDF(f"{side}_id", f"{side}_pos", side) for side in "ab")
     common = F.size(F.array_intersect("a", "b"))
     close = common >= (F.size("a") + F.size("b") - common) * threshold - 1e-9
-    return pairs.distinct().join(early, "early").join(late, "late").filter(close).select(F.col("late").alias("at")).distinct()
+    found = pairs.join(early, ["a_id", "a_pos"]).join(late, ["b_id", "b_pos"]).filter(close)
+    return found.select(F.col("b_id").alias("id"), F.col("b_pos").alias("pos")).distinct()
 
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """First occurrences ``at`` (``id, pos``) of lines that resemble an earlier, other line."""
-    common = common_words(documents)
-    at = F.struct("id", "pos")
-    rows = _prefix_rows(_lines(documents), common, threshold)
+    """First occurrences (``id, pos``) of lines that resemble an earlier, other line."""
+    rows = _prefix_rows(_lines(documents), common_words(documents), threshold)
     # Equal lines meet in the task of their words; the first one stands for them.
     distinct = rows.repartition("word").groupBy("word", "same").agg(
-        F.min(at).alias("at"), F.first("size").alias("size"), F.first("rank").alias("rank")
+        F.min(F.struct("id", "pos", "size", "rank")).alias("b")
+    ).select("word", "b.*")
+    by_size, by_place = Window.partitionBy("word").orderBy("size"), Window.partitionBy("word").orderBy("id", "pos")
+    near = (F.lag("size").over(by_size) >= F.col("size") * threshold - 1e-9) | (
+        F.lead("size").over(by_size) * threshold - 1e-9 <= F.col("size")
     )
-    by_word = Window.partitionBy("word")
-    line = F.struct("at", "size", "rank")
-    shared = (
-        distinct.withColumn("line", line)
-        .withColumn("pivot", F.first("line").over(by_word.orderBy("at")))
-        .withColumn("others", F.max("at").over(by_word) != F.min("at").over(by_word))
-        .filter("others").select("word", "line", "pivot").checkpoint()
-    )
-    places = shared.select("line.at.*").distinct().groupBy("id").agg(F.collect_list("pos").alias("places"))
-    texts = documents.filter(id_filter(places, "id")(F.col("id"))).dropDuplicates(["id"])
-    taken = texts.join(places, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("places").alias("pos"))
-    hashed = F.transform(line_words(F.element_at("lines", F.col("pos") + 1)), lambda w: F.hash(w))
-    sets = taken.select(at.alias("at"), hashed.alias("words")).checkpoint()
-
-    first = shared.filter((F.col("line.at") > F.col("pivot.at")) & _possible("pivot", "line", threshold))
-    decided = _similar(first.select(F.col("pivot.at").alias("early"), F.col("line.at").alias("late")), sets, threshold).checkpoint()
-    open_ = shared.filter(F.col("line.at") > F.col("pivot.at")).join(decided, F.col("line.at") == F.col("at"), "left_anti")
-    rest = open_.select("word", F.col("line").alias("b")).join(
-        shared.filter(F.col("line.at") > F.col("pivot.at")).select("word", F.col("line").alias("a")), "word"
-    ).filter((F.col("a.at") < F.col("b.at")) & _possible("a", "b", threshold))
-    return decided.unionAll(_similar(rest.select(F.col("a.at").alias("early"), F.col("b.at").alias("late")), sets, threshold))
+    first = [F.first(c).over(by_place).alias(f"a_{c}") for c in ("id", "pos", "size", "rank")]
+    shared = distinct.withColumn("near", near).filter("near").select(
+        "word", *[F.col(c).alias(f"b_{c}") for c in ("id", "pos", "size", "rank")], *first
+    ).checkpoint()
+    later = "(b_id > a_id or b_id = a_id and b_pos > a_pos)"
+    decided = _similar(_candidates(shared.filter(later), "a", "b", threshold), documents, threshold).checkpoint()
+    lines = shared.select("word", "b_id", "b_pos", "b_size", "b_rank")
+    open_ = lines.join(decided.toDF("b_id", "b_pos"), ["b_id", "b_pos"], "left_anti")
+    pairs = lines.toDF("word", "a_id", "a_pos", "a_size", "a_rank").join(open_, "word").filter(later)
+    return decided.unionAll(_similar(_candidates(pairs, "a", "b", threshold), documents, threshold))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -107,9 +120,8 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
     are left as they are. Repeated rows with one id are judged as one document.
     """
     docs = documents.select(F.col("doc_id").alias("id"), "text").filter("id is not null and text is not null")
-    at = F.struct("id", "pos")
-    firsts = _lines(docs).groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).agg(F.min(at).alias("at"))
-    kept = firsts.join(repeated_lines(docs, threshold), "at", "left_anti").select("at.*")
+    firsts = _lines(docs).groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).agg(F.min(F.struct("id", "pos")).alias("at"))
+    kept = firsts.select("at.*").join(repeated_lines(docs, threshold), ["id", "pos"], "left_anti")
     kept = kept.groupBy(F.col("id").alias("_id")).agg(F.collect_list("pos").alias("_kept"))
     stays = lambda line, pos: ~line.rlike(r"\S") | F.array_contains(F.coalesce("_kept", F.array().cast("array<int>")), pos)
     text = F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.llm.id_filter import id_filter
+from wayline.llm.id_filter import possible_matches
 from wayline.llm.text_arrays import chunks, mix, powers
 
 SEED_BYTES = 24
@@ -220,7 +220,7 @@ def repeated_ranges(
         F.collect_list(F.struct(F.pmod("key", F.lit(buckets)).alias("bucket"), "place")).alias("parts")
     )
     partly = (
-        docs.filter(id_filter(unsure, "id")(F.col("id"))).join(parts, "id")
+        possible_matches(docs, unsure).join(parts, "id")
         .mapInArrow(lambda b: _cut(b, length), "bucket long, id long, start long, part binary")
         .groupBy("bucket")
         .applyInArrow(lambda t: _compare(t, length), "id long, start long, end long")
