@@ -128,7 +128,7 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, list[str]], co
                 own = hits[(hits >= first) & (hits < last)]
                 found = [h for form in forms for h in _places(w.hash, own, first, last, *form, coverage)]
                 doc = batch.column(0)[int(row) + w.first_row].as_py()
-                out += [(doc, name, share, int(a - first), int(b - first)) for name, share, a, b in _best(found)]
+                out += [(doc, name, share, int(a - first), int(b - first)) for name, share, a, b, _ in _best(found)]
         columns = zip(*out) if out else ((),) * 5
         types = (pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "license", "coverage", "first_word", "last_word"])
@@ -145,13 +145,13 @@ def _places(hashes, own, first, last, name, template, markers, coverage):
         pairs = align(hashes[low : min(last, at - offset + len(template) + slack)].tolist(), template)
         if len(pairs) >= coverage * len(template) - 1e-9:
             reached = low + pairs[-1][0]
-            yield name, len(pairs) / len(template), low + pairs[0][0], reached
+            yield name, len(pairs) / len(template), low + pairs[0][0], reached, len(pairs)
 
 
 def _best(found: list[tuple]) -> list[tuple]:
     """Of overlapping finds, the one that matches most words stays."""
     kept: list[tuple] = []
-    for f in sorted(found, key=lambda f: (-(f[3] - f[2]) * f[1] - f[1], f[2], f[0])):
+    for f in sorted(found, key=lambda f: (-f[4], -f[1], f[2], f[0])):
         if all(f[3] < k[2] or f[2] > k[3] for k in kept):
             kept.append(f)
     return sorted(kept, key=lambda f: f[2])
