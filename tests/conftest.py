@@ -42,3 +42,8 @@ def smoke_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return data_dir("sf0.01")

@@ -52,3 +52,13 @@ def test_clusters_equal_union_find(spark):
     df = spark.createDataFrame(stays, "segment_id long, device_id string, longitude double, latitude double")
     got = {r.segment_id: r.place_id for r in cluster_stays(df, 100.0).collect()}
     assert got == _brute(stays, 100.0)
+
+
+def test_long_chain_is_one_place_and_longitude_wraps(spark):
+    # Made up for the test: 600 stays 90 m apart, and two stays on either side of 180 degrees.
+    step = 90 / 111_195
+    stays = [(k, "a", 10.0, 20.0 + k * step) for k in range(600)] + [(900, "b", 179.9999, 1.0), (901, "b", -179.9999, 1.0)]
+    df = spark.createDataFrame(stays, "segment_id long, device_id string, longitude double, latitude double")
+    got = {r.segment_id: r.place_id for r in cluster_stays(df, 100.0).collect()}
+    assert {got[k] for k in range(600)} == {0}
+    assert got[901] == 900

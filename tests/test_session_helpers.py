@@ -1,8 +1,8 @@
-"""Session helpers: spreading small scans and size-checked broadcasts."""
+"""Session helpers: spreading small scans."""
 
 from __future__ import annotations
 
-from wayline.session import join_small, spread
+from wayline.session import spread
 
 
 def test_spread_only_when_the_scan_has_fewer_splits_than_cores(spark):
@@ -12,16 +12,3 @@ def test_spread_only_when_the_scan_has_fewer_splits_than_cores(spark):
     many = spark.range(100).repartition(cores * 2)
     assert spread(many).rdd.getNumPartitions() == cores * 2
 
-
-def test_join_small_broadcasts_only_under_the_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    small_plan = join_small(big, small, "k", "inner")._jdf.queryExecution().sparkPlan().toString()
-    assert "BroadcastHashJoin" in small_plan
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        over = join_small(big, small, "k", "inner", max_rows=5)
-        assert "BroadcastHashJoin" not in over._jdf.queryExecution().sparkPlan().toString()
-        assert over.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -77,7 +77,7 @@ def test_a_failing_query_is_raised(spark):
     ok = spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.format("noop").start()
     bad = spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.foreachBatch(boom).start()
     with pytest.raises(Exception):
-        await_all(spark, [bad, ok])
+        await_all(spark, [ok, bad])
     assert not ok.isActive and not bad.isActive
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
-
 from wayline.plans import place_jobs
 
 
-def test_held_out_accuracy(spark):
-    pred = place_jobs.travel_mode_classifier(spark, data_dir("sf0.01")).toPandas()
+def test_held_out_accuracy(spark, small_dir):
+    pred = place_jobs.travel_mode_classifier(spark, small_dir).toPandas()
     assert len(pred) > 20
     acc = (pred["label"] == pred["predicted"]).mean()
     majority = pred["label"].value_counts(normalize=True).iloc[0]

@@ -17,8 +17,8 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 NANOS_PER_MICRO = 1_000
 
 # ISO-8601 date-time with an optional fraction and a mandatory Z or numeric offset.
-ISO_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+ISO_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX][XX][X]"
 
 # Local date-time followed by a numeric offset, e.g. 2024-03-05 06:57:40-05:00.
 OFFSET_WALL_CLOCK_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"

@@ -15,7 +15,6 @@ from wayline.functions.geo import cell_index, location_pair
 from wayline.functions.times import NEW_YORK, floor_utc_hour, local_date, seconds_between
 from wayline.operators.common import latest_by
 from wayline.schemas import FEED_SCHEMAS, FEEDS
-from wayline.session import join_small
 from wayline.sources.messages import one_per_record, reject_reasons
 
 LATE_SECONDS = 120.0
@@ -226,7 +225,7 @@ def registry_mismatch(vehicle: DataFrame, devices: DataFrame) -> DataFrame:
         F.col("fuel_type").alias("r_fuel"),
         F.lit(True).alias("_registered"),
     )
-    j = join_small(combos, reg, "deviceId", "left")
+    j = combos.join(reg, "deviceId", "left")
 
     def differs(a, b):
         return F.when(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)), F.col("n")).otherwise(0)
@@ -294,3 +293,35 @@ def incident_latest(emergency: DataFrame) -> DataFrame:
 
 def landed_columns(feed: str) -> list[str]:
     return FEED_SCHEMAS[feed].fieldNames()
+
+
+def feed_gaps(records: DataFrame, feed: str = "vehicle_data", least_seconds: float = 600.0) -> DataFrame:
+    """Silences of ``feed`` longer than ``least_seconds`` in which other feeds report.
+
+    ``records`` has ``feed, deviceId, timestamp``. A silence runs from one of the feed's
+    times to its next, and before the first and after the last to the ends of the device's
+    records. Neighbouring times are found within a device's day, and a summary of its days
+    fills in the rest, so a busy device is spread over as many tasks as it has days.
+    """
+    known = records.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    bit = F.element_at(F.create_map(*[x for k, f in enumerate(FEEDS) for x in (F.lit(f), F.lit(1 << k))]), F.col("feed"))
+    at = known.withColumn("bit", bit).groupBy(F.col("deviceId").alias("device_id"), F.col("timestamp").alias("ts")).agg(F.bit_or("bit").alias("feeds"))
+    own = 1 << FEEDS.index(feed)
+    at = at.withColumn("day", F.expr("unix_seconds(ts) div 86400")).withColumn("own", F.when(F.col("feeds").bitwiseAND(own) != 0, F.col("ts")))
+    by_day = Window.partitionBy("device_id").orderBy("day")
+    before, after = by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(1, Window.unboundedFollowing)
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = at.groupBy("device_id", "day").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("ts").alias("a"), F.max("ts").alias("b"))
+    days = days.select("device_id", "day", F.max("high").over(before).alias("last"), F.min("low").over(after).alias("next"),
+                       F.min("a").over(whole).alias("begin"), F.max("b").over(whole).alias("end"))
+    inside = Window.partitionBy("device_id", "day").orderBy("ts")
+    silent = at.withColumn("prev", F.max("own").over(inside)).withColumn("then", F.min("own").over(inside.rowsBetween(0, Window.unboundedFollowing)))
+    silent = silent.filter("own is null").join(days, ["device_id", "day"])
+    gaps = silent.groupBy(
+        "device_id", F.coalesce("prev", "last", "begin").alias("gap_start"), F.coalesce("then", "next", "end").alias("gap_end")
+    ).agg(F.count(F.lit(1)).alias("reports"), F.bit_count(F.bit_or("feeds")).cast("int").alias("feeds"),
+          F.max(F.coalesce("then", "next").isNotNull()).alias("resumed"))
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1e6
+    return gaps.withColumn("gap_seconds", seconds).filter(F.col("gap_seconds") > least_seconds).select(
+        "device_id", "gap_start", "gap_end", "gap_seconds", "reports", "feeds", "resumed"
+    )

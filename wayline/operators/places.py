@@ -3,8 +3,7 @@
 Stays are put into grid cells whose diagonal is below the radius, so all stays of a
 cell are linked without comparing them pairwise. Only stays of different, nearby
 cells are compared, and those comparisons link cells, not stays. Connected components
-of the cell graph are found by iterative minimum-label propagation with a reliable
-checkpoint each round.
+of the cell graph join cells into places, however long a chain is.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.geo import EARTH_RADIUS_M, haversine_m, not_nan
+from wayline.operators.graph import connected_components
 
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 
@@ -60,8 +60,11 @@ def cell_links(cells: DataFrame, radius_m: float) -> DataFrame:
     pts = cells.select("device_id", "cy", "cx", "latitude", "longitude").dropDuplicates()
     probes = pts.withColumn("_dy", F.explode(F.sequence(F.lit(-row_reach), F.lit(row_reach))))
     probes = probes.withColumn("qy", F.col("cy") + F.col("_dy"))
-    probes = probes.withColumn(
-        "_qc", F.floor(F.col("longitude") / _row_lon_width(F.col("qy"), dlat)).cast("long")
+    # Near longitude 180 a point also looks at the other side.
+    lon = F.col("longitude")
+    turns = F.array_compact(F.array(lon, F.when(lon > 179, lon - 360), F.when(lon < -179, lon + 360)))
+    probes = probes.withColumn("_lon", F.explode(turns)).withColumn(
+        "_qc", F.floor(F.col("_lon") / _row_lon_width(F.col("qy"), dlat)).cast("long")
     ).withColumn("_k", _row_reach(F.col("qy"), dlat, radius_m))
     probes = probes.withColumn("_dx", F.explode(F.sequence(-F.col("_k"), F.col("_k"))))
     probes = probes.withColumn("qx", F.col("_qc") + F.col("_dx"))
@@ -78,36 +81,16 @@ def cell_links(cells: DataFrame, radius_m: float) -> DataFrame:
     return close.select("device_id", "ay", "ax", F.col("qy").alias("by"), F.col("qx").alias("bx")).distinct()
 
 
-def connected_cells(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Minimum label of each cell's component (labels start as the cell's own)."""
-    key = ["device_id", "cy", "cx"]
-    und = edges.select("device_id", F.col("ay").alias("cy"), F.col("ax").alias("cx"),
-                       F.col("by").alias("ny"), F.col("bx").alias("nx")).unionByName(
-        edges.select("device_id", F.col("by").alias("cy"), F.col("bx").alias("cx"),
-                     F.col("ay").alias("ny"), F.col("ax").alias("nx"))
-    ).checkpoint()
-    labels = nodes.select(*key, "label").checkpoint()
-    for _ in range(max_rounds):
-        nb = und.join(labels.select("device_id", F.col("cy").alias("ny"), F.col("cx").alias("nx"),
-                                    F.col("label").alias("nl")), ["device_id", "ny", "nx"])
-        best = nb.groupBy(*key).agg(F.min("nl").alias("nl"))
-        new = labels.join(best, key, "left").select(
-            *key, F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = new.filter(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def cluster_stays(stays: DataFrame, radius_m: float = 100.0) -> DataFrame:
     """Each stay's place: ``place_id`` (smallest segment id), size and mean position."""
     cells = assign_cells(stays, radius_m)
     nodes = cells.groupBy("device_id", "cy", "cx").agg(F.min("segment_id").alias("label"))
-    comp = connected_cells(nodes, cell_links(cells, radius_m))
-    s = cells.join(comp, ["device_id", "cy", "cx"]).withColumnRenamed("label", "place_id")
+    # A cell goes by its least segment id, so a component's least node is its place id.
+    named = lambda side: nodes.select("device_id", F.col("cy").alias(side + "y"), F.col("cx").alias(side + "x"), F.col("label").alias(side))
+    links = cell_links(cells, radius_m).join(named("a"), ["device_id", "ay", "ax"]).join(named("b"), ["device_id", "by", "bx"])
+    comp = nodes.join(connected_components(links).withColumnRenamed("node", "label"), "label", "left")
+    comp = comp.select("device_id", "cy", "cx", F.coalesce("component", "label").alias("place_id"))
+    s = cells.join(comp, ["device_id", "cy", "cx"])
     summary = s.groupBy("place_id").agg(
         F.count(F.lit(1)).alias("place_stays"),
         F.avg("latitude").alias("place_lat"),

@@ -15,8 +15,8 @@ from wayline.operators import route as rt
 from wayline.operators.feeds import feed_fan_out, to_wire
 from wayline.plans.weather_jobs import hourly_readings, point_summaries, weather_points
 from wayline.schemas import DEFAULT_TOPICS, FeedTopics
-from wayline.session import join_small, run_folder, spread
-from wayline.sources.messages import decode_feeds, is_single_json_object, json_type
+from wayline.session import run_folder, spread
+from wayline.sources.messages import decode_feed, decode_feeds, is_single_json_object, json_type
 from wayline.sources.tables import read_table
 from wayline.sources.versioned import VersionedTable
 
@@ -31,7 +31,8 @@ def decoded_messages(spark: SparkSession, data_dir: str, topics: FeedTopics = DE
 
 
 def decoded_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return decoded_messages(spark, data_dir).filter(F.col("feed") == feed)
+    """One feed's records; other topics are neither decoded nor are camera pictures kept."""
+    return decode_feed(messages_table(spark, data_dir), feed, with_meta=True).drop("snapshot")
 
 
 # ---- publishing -----------------------------------------------------------------
@@ -46,7 +47,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
         "point_id", "temperature", "humidity", "precipitation", "wind_speed", "wind_direction",
         "weather_description",
     )
-    return join_small(pts, reg, "device_id", "left").join(summ, "point_id", "left")
+    return pts.join(reg, "device_id", "left").join(summ, "point_id", "left")
 
 
 def publish_messages(observed: DataFrame, folder: str, topics: FeedTopics = DEFAULT_TOPICS,
@@ -75,6 +76,24 @@ def publish_feeds(spark: SparkSession, data_dir: str, topics: FeedTopics = DEFAU
     return back.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def publish_delivery_report(spark: SparkSession, data_dir: str, topics: FeedTopics = DEFAULT_TOPICS) -> DataFrame:
+    """Publish the five feeds and compare what was sent with what the sink holds, per topic.
+
+    Messages that did not arrive are written to a ``failed`` folder of the run.
+    """
+    out = run_folder(spark, "publish_delivery_report")
+    sent = to_wire(feed_fan_out(observations(spark, data_dir), topics)).select("topic", "key", "value").checkpoint()
+    sent.write.partitionBy("topic").parquet(f"{out}/messages")
+    found = spark.read.schema("key binary, value binary, topic string").parquet(f"{out}/messages") if sent.schema["key"].dataType.typeName() == "binary" else spark.read.schema("key string, value string, topic string").parquet(f"{out}/messages")
+    found = found.distinct()
+    sent.join(found, ["topic", "key", "value"], "left_anti").select("topic", "key", F.lit("not found in the sink").alias("error")).write.parquet(f"{out}/failed")
+    device = F.get_json_object(F.col("value").cast("string"), "$.deviceId")
+    arrived = found.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"), F.count_distinct(device).alias("devices"))
+    listed = spark.createDataFrame([(t,) for t in topics.all()], "topic string")
+    report = listed.join(sent.groupBy("topic").agg(F.count(F.lit(1)).alias("sent")), "topic", "left").join(arrived, "topic", "left").na.fill(0)
+    return report.select("topic", "sent", "delivered", (F.col("sent") - F.col("delivered")).alias("failed"), "devices")
+
+
 # ---- message monitoring ---------------------------------------------------------
 
 def feed_message_rejects(spark: SparkSession, data_dir: str, topics: FeedTopics = DEFAULT_TOPICS) -> DataFrame:
@@ -101,6 +120,12 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.feed_completeness(decoded_messages(spark, data_dir))
 
 
+def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing vehicle sensors: silences over ten minutes while other feeds report."""
+    records = decode_feeds(spread(read_table(spark, data_dir, "outage_messages")))
+    return fs.feed_gaps(records.select("feed", "deviceId", "timestamp"))
+
+
 def top_devices_by_messages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Hot keys: the devices sending most messages over all topics."""
     m = messages_table(spark, data_dir).select(F.col("value").cast("string").alias("_t"))
@@ -166,7 +191,7 @@ def fleet_usage_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame
     per_dev = pts.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("speed").alias("_ss"), F.count("speed").alias("_sn")
     )
-    j = join_small(per_dev, reg, "device_id", "left")
+    j = per_dev.join(reg, "device_id", "left")
     j = j.withColumn("vehicle_type", F.coalesce(F.col("_vt"), F.lit("private"))).withColumn(
         "fuel_type", F.lower(F.trim(F.col("_ft")))
     )

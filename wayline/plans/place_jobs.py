@@ -12,7 +12,6 @@ from wayline.operators import trajectory as tj
 from wayline.operators import travel_mode as tm
 from wayline.operators.common import most_frequent
 from wayline.plans.trajectory_jobs import parsed_timeline
-from wayline.session import join_small
 from wayline.sources.tables import read_table
 
 
@@ -60,7 +59,7 @@ def trip_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         most_frequent("weather_code").alias("dominant_code"),
     )
     dim = codes.select(F.col("code").alias("dominant_code"), F.col("description").alias("dominant_description"))
-    out = join_small(per_trip, dim, "dominant_code", "left")
+    out = per_trip.join(dim, "dominant_code", "left")
     return out.select(
         "trip_id", "device_id", "points", "covered_points",
         F.when(F.col("_cov") > 0, F.col("_wt") / F.col("_cov")).alias("mean_temperature"),

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wayline.functions.times import NEW_YORK, local_date
 from wayline.operators import route as rt
 from wayline.schemas import DEFAULT_TOPICS, FEED_SCHEMAS, FEEDS, FeedTopics
-from wayline.session import join_small, run_folder
+from wayline.session import run_folder
 from wayline.sources.messages import decode_feed
 from wayline.sources.tables import table_path
 from wayline.sources.versioned import VersionedTable
@@ -97,7 +97,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     mid = msgs.groupBy("topic", "partition").agg(
         ((F.min("offset") + F.max("offset")) / 2).alias("_mid")
     )
-    tagged = join_small(msgs, mid, ["topic", "partition"], "inner").withColumn(
+    tagged = msgs.join(mid, ["topic", "partition"], "inner").withColumn(
         "_first", F.col("offset") <= F.col("_mid")
     )
     tagged.filter("_first").drop("_mid", "_first").write.parquet(f"{root}/source/part-1")
@@ -251,7 +251,6 @@ def timeline_to_route_table(spark: SparkSession, data_dir: str, zone: str = NEW_
     from wayline.operators.weather import point_cells, weather_summary
     from wayline.plans.trajectory_jobs import build_trajectory
     from wayline.plans.weather_jobs import code_dimension, hourly_readings
-    from wayline.session import join_small
     from wayline.sources.tables import read_table
 
     root = run_folder(spark, "timeline_to_route_table")
@@ -269,7 +268,7 @@ def timeline_to_route_table(spark: SparkSession, data_dir: str, zone: str = NEW_
     )
     sensors = ["speed", "gps_speed", "heading", "air_quality", "camera_id",
                "incident_type", "incident_status", "incident_description"]
-    observed = join_small(points, reg, "device_id", "left").join(
+    observed = points.join(reg, "device_id", "left").join(
         summary.drop("readings", "weather_code"), "point_id", "left"
     )
     for c in sensors:

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and size-checked broadcast joins."""
+"""Session helpers: shared work folders and scan splits."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ import uuid
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a side that a join may broadcast after counting it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
@@ -46,23 +41,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it is below ``max_rows``.
-
-    Beyond that bound the join is left to the planner (shuffle join with adaptive skew
-    handling), so a dimension that grows with the data never floods executor memory.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def file_system_paths(spark: SparkSession, folder: str) -> list[str]:
     """Immediate children of ``folder`` on the folder's Hadoop file system."""
     jvm = spark.sparkContext._jvm

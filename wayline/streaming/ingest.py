@@ -82,12 +82,16 @@ def start_parquet_sink(
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for every query; a failure in any one stops the others and is raised."""
+    """Wait for every query; a failure in any one stops the others and is raised at once,
+    also while queries before it go on running."""
     try:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+        running = list(queries)
+        while running:
+            running[0].awaitTermination(1)
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            running = [q for q in running if q.isActive]
     except Exception:
         for q in queries:
             if q.isActive:
@@ -116,15 +120,20 @@ def start_feed_ingest(
     zone: str = NEW_YORK,
     feeds: tuple[str, ...] = FEEDS,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start one source -> decode -> watermark -> Parquet query per feed."""
+    """Start one source -> decode -> watermark -> Parquet query per feed.
+
+    With ``available_now=False`` the queries run on, with a batch every ``processing_time``.
+    """
     queries = []
     for feed in feeds:
         # Each query reads only its own topic from a bus; a file replay is filtered.
         stream = feed_stream(source.read_stream(spark, topics, only=topics.topic(feed)), feed, topics, zone)
         queries.append(
             start_parquet_sink(
-                stream, layout.output(feed), layout.checkpoint(feed), available_now=available_now
+                stream, layout.output(feed), layout.checkpoint(feed), available_now=available_now,
+                processing_time=processing_time,
             )
         )
     return queries
