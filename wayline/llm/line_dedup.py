@@ -3,8 +3,8 @@
 A line is the set of its distinct lower-case words. Words are ordered by rarity: longer
 words first, as they are rarer in any language, but the most frequent of them last. So two
 lines with a Jaccard similarity of at least ``threshold`` share two of their first few
-words (one, if they have only one), and few other lines do. Only these prefixes are shuffled. Each line first meets the earliest line of each
-of its prefix words; only lines which that does not decide meet the other earlier lines,
+words (one, if they have only one), and few other lines do. Only these prefixes are
+shuffled. Each line first meets the earliest line of each of its prefix words; only lines which that does not decide meet the other earlier lines,
 so that many variants of one line are not compared in pairs. Length and position bounds
 come before the exact comparison.
 """
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wayline.llm.id_filter import possible_matches
 
-COMMON_WORDS = 100
-LONG_WORD = 7
+COMMON_WORDS = 1000
+LONG_WORD = 5
 
 
 def line_words(line: Column) -> Column:
@@ -41,35 +41,46 @@ def common_words(documents: DataFrame, count: int = COMMON_WORDS) -> list[str]:
     return [t.item for t in reversed(top or [])]
 
 
-def _rank(word: Column) -> Column:
-    """A number that stands for the word and is smaller for a longer one."""
-    return F.shiftleft((F.lit(127) - F.least(F.length(word), F.lit(127))).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
+def _rank(word: Column, common: list[str]) -> Column:
+    """A number that stands for the word and is smaller for a rarer one: the length counts
+    within a class of frequency. Short words are in the most frequent class."""
+    length = F.least(F.length(word), F.lit(31))
+    frequency = F.lit(0)
+    for level, words in enumerate((common[: -len(common) // 8], common[-len(common) // 8 : -len(common) // 64], common[-len(common) // 64 :]), 1):
+        if words:
+            frequency = F.when(word.isin(words), level).otherwise(frequency)
+    order = F.when(length < LONG_WORD, 3).otherwise(frequency) * 32 + 31 - length
+    return F.shiftleft(order.cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
 
 
 def _prefix_rows(lines: DataFrame, common: list[str], threshold: float) -> DataFrame:
     """One row per line and prefix word: its hash, the line, its size and the word's rank."""
-    frequent = F.array(*map(F.lit, common)) if common else F.array().cast("array<string>")
-    rare = F.array_sort(F.transform(F.array_except("words", frequent), _rank))
-    ordered = F.concat(rare, F.transform(F.array_intersect(frequent, F.col("words")), _rank))
+    ordered = F.array_sort(F.transform("words", lambda w: _rank(w, common)))
     sized = lines.select("id", "pos", F.xxhash64("line").alias("same"), line_words(F.col("line")).alias("words"))
     sized = sized.withColumn("size", F.size("words"))
     length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 2
     return sized.select("id", "pos", "same", "size", F.posexplode(F.slice(ordered, F.lit(1), length)).alias("rank", "word"))
 
 
-def _candidates(rows: DataFrame, early: str, late: str, threshold: float) -> DataFrame:
+def _candidates(rows: DataFrame, threshold: float, every_word: bool) -> DataFrame:
     """Pairs of lines that pass the length and position bounds with two shared words.
 
-    ``rows`` has the fields of both lines, one row per shared word.
+    ``rows`` has the fields of both lines, one row per shared word. If it has ``every_word``
+    that two prefixes share, their number bounds the similarity more closely.
     """
-    size_a, size_b = F.col(f"{early}_size"), F.col(f"{late}_size")
+    size_a, size_b = F.col("a_size"), F.col("b_size")
     needed = (size_a + size_b) * (threshold / (1 + threshold)) - 1e-9
     # The second shared word may stand one place further on than the first.
-    left = F.least(size_a - F.col(f"{early}_rank"), size_b - F.col(f"{late}_rank")) + 1
+    left = F.least(size_a - F.col("a_rank"), size_b - F.col("b_rank")) + 1
     fits = (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (left >= needed)
-    keys = [f"{side}_{part}" for side in (early, late) for part in ("id", "pos")]
-    pairs = rows.filter(fits).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(F.least(size_a, size_b)).alias("size"))
-    return pairs.filter((F.col("n") > 1) | (F.col("size") == 1)).toDF("a_id", "a_pos", "b_id", "b_pos", "n", "size").drop("n", "size").checkpoint()
+    keys = ["a_id", "a_pos", "b_id", "b_pos"]
+    pairs = rows.filter(fits).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.least(size_a, size_b)).alias("size"), F.max(needed).alias("needed"), F.min(left).alias("left")
+    ).filter("n > 1 or size = 1")
+    if every_word:
+        # ``n`` words match up to the last one found; ``left - 2`` more at most do after it.
+        pairs = pairs.filter("n + left - 2 >= needed")
+    return pairs.select(*keys).checkpoint()
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
@@ -103,11 +114,11 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         "word", *[F.col(c).alias(f"b_{c}") for c in ("id", "pos", "size", "rank")], *first
     ).checkpoint()
     later = "(b_id > a_id or b_id = a_id and b_pos > a_pos)"
-    decided = _similar(_candidates(shared.filter(later), "a", "b", threshold), documents, threshold).checkpoint()
+    decided = _similar(_candidates(shared.filter(later), threshold, False), documents, threshold).checkpoint()
     lines = shared.select("word", "b_id", "b_pos", "b_size", "b_rank")
     open_ = lines.join(decided.toDF("b_id", "b_pos"), ["b_id", "b_pos"], "left_anti")
     pairs = lines.toDF("word", "a_id", "a_pos", "a_size", "a_rank").join(open_, "word").filter(later)
-    return decided.unionAll(_similar(_candidates(pairs, "a", "b", threshold), documents, threshold))
+    return decided.unionAll(_similar(_candidates(pairs, threshold, True), documents, threshold))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
