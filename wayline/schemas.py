@@ -61,6 +61,7 @@ RAW_TABLES: dict[str, StructType] = {
     "code_pages": CODE_PAGES,
     "devices": DEVICES,
     "feed_messages": MESSAGES,
+    "outage_messages": MESSAGES,
 }
 
 # Landed feed schemas, in landed column order. All fields are nullable.
