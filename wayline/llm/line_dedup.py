@@ -18,11 +18,16 @@ from wayline.llm.id_filter import possible_matches
 
 COMMON_WORDS = 1000
 LONG_WORD = 5
+WHITE_SPACE = "\t\n\x0b\f\r"
 
 
 def line_words(line: Column) -> Column:
-    """Distinct lower-case words of a line, split at white space."""
-    return F.array_distinct(F.array_remove(F.split(F.lower(line), r"\s+"), ""))
+    """Distinct lower-case words of a line, split at white space.
+
+    Splitting at a plain space takes a fraction of the time of a regular expression.
+    """
+    spaced = F.translate(F.lower(line), WHITE_SPACE, " " * len(WHITE_SPACE))
+    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
