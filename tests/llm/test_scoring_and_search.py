@@ -89,10 +89,20 @@ def test_leaks_with_other_values_are_found(spark, odd_documents):
     bench = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.changed_slots for r in decontamination.find_leaks(docs, bench).collect()}
-    assert got[0] == 0 and got[1] == 3 and set(got) == {0, 1}
+    assert got == {0: 0, 1: 3, 2: 2}
     assert decontamination.remove_leaks(odd_documents, bench).count() == odd_documents.count()
 
 
+def test_one_changed_value_does_not_hide_a_leak(spark):
+    # Questions are made up for the test.
+    item = "In the old shop we bought 2 apples and then 2 pears for the long way home to Anna before the rain came and then Anna ate all of them with Anna"
+    texts = [item, item.replace("2 apples", "3 apples").replace("2 pears", "4 pears"), item.replace("to Anna", "to Bert")]
+    texts.append(item.replace("to Anna", "to Bert").replace("then Anna", "then Carl").replace("with Anna", "with Dora"))
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.coverage for r in decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench, coverage=0.5).collect()}
+    assert got[0] == got[1] == got[2] == 1 and 0.5 < got[3] < 0.8
+
+
 def test_mix_meets_targets_and_repeats(spark, make_prose, odd_documents, no_documents, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
     monkeypatch.setattr(mixing, "SHARD_BLOCKS", 20)

@@ -1,9 +1,10 @@
 """Benchmark questions inside documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders. Runs of
-``window`` template tokens are hash-joined between documents and benchmark items. A match
-counts only where the placeholders agree: within one alignment, each value of the item
-must always stand for the same value of the document.
+``window`` template tokens are hash-joined between documents and benchmark items. Within
+one alignment, a name or unit of the item either stays or becomes the value that most often
+stands in its place; windows with another value do not count. Equal numbers may be separate
+parameters of a question, so each may change on its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.text_arrays import mix, windows, words
@@ -40,7 +41,9 @@ def _unit_hashes() -> np.ndarray:
 
 
 def template(w, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, token hash and slot value (0 for plain words) of each template token.
+    """Row, token hash and slot value of each template token.
+
+    The last two bits of a slot value are its kind; it is 0 for plain words.
 
     Names are capitalised words inside a sentence; a run of them is one name. Digits
     joined by one sign, such as 12.5 or 3:40, are one number.
@@ -65,7 +68,7 @@ def template(w, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     value = np.add.reduceat(w.hash, heads)
     kind = kind[heads]
     token = np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind])
-    return w.row[heads], token, np.where(kind == _LITERAL, np.uint64(0), value | np.uint64(1))
+    return w.row[heads], token, np.where(kind == _LITERAL, np.uint64(0), value & ~np.uint64(3) | kind.astype(np.uint64))
 
 
 def _template_windows(
@@ -104,11 +107,21 @@ def _membership(item_windows: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _contradicting(windows_: str) -> Column:
+    """Changes of a name or unit for which another change of it is more frequent."""
+    moves = F.flatten(F.transform(windows_, lambda w: F.filter(w["changes"], lambda c: c["slots"].bitwiseAND(3) != _NUMBER)))
+    counted = F.transform(
+        F.array_distinct(moves), lambda c: F.struct(F.size(F.filter(moves, lambda m: m == c)).alias("n"), c.alias("change"))
+    )
+    beaten = F.filter(counted, lambda c: F.exists(counted, lambda d: (d["change"]["slots"] == c["change"]["slots"]) & (d > c)))
+    return F.transform(beaten, lambda c: c["change"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 5, coverage: float = 0.8) -> DataFrame:
     """Pairs ``doc_id, item_id, coverage, changed_slots`` of documents and the items in them.
 
-    ``coverage`` is the share of the item's windows that the document holds with consistent
-    placeholders; pairs below the given share are left out. ``changed_slots`` counts the
+    ``coverage`` is the share of the item's windows that the document holds without
+    contradicting placeholders; pairs below the given share are left out. ``changed_slots`` counts the
     item's numbers, names and units that read otherwise in the document.
 
     Windows in which placeholders outnumber plain words are not compared, so an item made
@@ -124,19 +137,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 5, cove
         F.col("id").alias("doc_id"), "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots")
     )
     items = item_windows.withColumnRenamed("id", "item_id")
-    pairs = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0)
+    changes = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != s["doc_slots"])
     aligned = (
         found.join(items, "window")
         .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-        .filter(F.size(F.array_distinct(F.col("pairs.slots"))) == F.size("pairs"))
+        .agg(F.collect_set(F.struct("at", changes.alias("changes"))).alias("windows"))
+        .withColumn("wrong", _contradicting("windows"))
+        .withColumn("windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["changes"], F.col("wrong"))))
     )
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
-    changed = F.size(F.filter("pairs", lambda s: s["slots"] != s["doc_slots"]))
+    changed = F.size(F.array_distinct(F.flatten("windows.changes")))
     return (
         aligned.withColumn("changed", changed)
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("held"), F.max("changed").alias("changed_slots"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows.at")))).alias("held"), F.max("changed").alias("changed_slots"))
         .join(sizes, "item_id")
         .withColumn("coverage", F.col("held") / F.col("n"))
         .filter(F.col("coverage") >= coverage)
