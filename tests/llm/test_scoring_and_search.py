@@ -103,6 +103,16 @@ def test_one_changed_value_does_not_hide_a_leak(spark):
     assert got[0] == got[1] == got[2] == 1 and 0.5 < got[3] < 0.8
 
 
+def test_names_that_open_sentences_may_change(spark):
+    # Questions are made up for the test.
+    item = "Tom has 5 apples. Ann has 7 apples. How many apples do they have?"
+    texts = [item, "So it was. Eve has 3 apples. Bob has 4 apples. How many apples do they have?",
+             "Mary Smith has 3 apples. Bob has 4 apples. How many apples do they have?", "How many apples do they have?"]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    assert {r.doc_id: r.changed_slots for r in found.collect()} == {0: 0, 1: 3, 2: 3}
+
+
 def test_mix_meets_targets_and_repeats(spark, make_prose, odd_documents, no_documents, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
     monkeypatch.setattr(mixing, "SHARD_BLOCKS", 20)

@@ -5,6 +5,9 @@ Texts become templates: numbers, names and units turn into typed placeholders. R
 one alignment, a name or unit of the item either stays or becomes the value that most often
 stands in its place; windows with another value do not count. Equal numbers may be separate
 parameters of a question, so each may change on its own.
+
+A capitalised word that opens a sentence may be a name or not. Windows with such words are
+compared in both readings.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ UNITS = (
 ).split()
 
 FILTER_BITS = 1 << 22
-_SCHEMA = "id long, window long, at long, slots array<long>"
+_SCHEMA = "id long, window long, at long, slots array<long>, dense boolean"
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
 _BREAK = np.zeros(256, bool)
@@ -40,16 +43,16 @@ def _unit_hashes() -> np.ndarray:
     return next(words(pa.array(UNITS))).hash
 
 
-def template(w, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, token hash and slot value of each template token.
-
-    The last two bits of a slot value are its kind; it is 0 for plain words.
+def template(w, units: np.ndarray, full_names: bool = False) -> tuple[np.ndarray, ...]:
+    """First word, kind, word hash and opener flag of each template token.
 
     Names are capitalised words inside a sentence; a run of them is one name. Digits
-    joined by one sign, such as 12.5 or 3:40, are one number.
+    joined by one sign, such as 12.5 or 3:40, are one number. Openers are capitalised
+    words that start a sentence; they are plain words, but with ``full_names`` one that
+    stands before a name is a part of it.
     """
     if not len(w.hash):
-        return w.row, w.hash, w.hash
+        return w.row, w.row, w.hash, w.row.astype(bool)
     data, start = w.data, w.start
     first = data[start]
     second = data[np.minimum(start + 1, len(data) - 1)]
@@ -58,42 +61,85 @@ def template(w, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.r_[0, w.end[:-1]]
     follows = np.r_[False, w.row[1:] == w.row[:-1]]
     inside = follows & (breaks[start] == breaks[before])
+    opener = capital & ~inside
     kind = np.where((first >= 48) & (first <= 57), _NUMBER, np.where(capital & inside, _NAME, _LITERAL))
     after_number = np.r_[False, kind[:-1] == _NUMBER] & follows
     kind[(kind == _LITERAL) & after_number & np.isin(w.hash, units)] = _UNIT
-    joined = (start - before == 1) & follows & np.r_[False, kind[1:] == kind[:-1]]
     spaced = _SPACE[data[np.maximum(start - 1, 0)]]
+    near = (start - before == 1) & inside
+    if full_names:
+        kind[opener & np.r_[(near & spaced & (kind == _NAME))[1:], False]] = _NAME
+    joined = (start - before == 1) & follows & ~opener & np.r_[False, kind[1:] == kind[:-1]]
     joined &= ((kind == _NUMBER) & ~spaced) | ((kind == _NAME) & spaced)
     heads = np.flatnonzero(~joined)
-    value = np.add.reduceat(w.hash, heads)
     kind = kind[heads]
-    token = np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind])
-    return w.row[heads], token, np.where(kind == _LITERAL, np.uint64(0), value & ~np.uint64(3) | kind.astype(np.uint64))
+    return heads, kind, np.add.reduceat(w.hash, heads), opener[heads]
+
+
+def _readings(token, opener, plain, at, weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, hash and openers taken as names (one bit each) of each reading of the
+    windows ``at`` that leaves at least half plain words."""
+    size = len(weights)
+    total = sum(token[at + k] * weights[k] for k in range(size))
+    named = np.zeros(len(at), np.int64)
+    for k in range(size):
+        more = np.flatnonzero(opener[at + k] & (2 * (plain - 1) >= size))
+        other = total[more] + (_PLACEHOLDERS[_NAME] - token[at[more] + k]) * weights[k]
+        total, named = np.r_[total, other], np.r_[named, named[more] | (1 << k)]
+        at, plain = np.r_[at, at[more]], np.r_[plain, plain[more] - 1]
+    return at, mix(total), named
+
+
+def _held_by(wanted: np.ndarray | None, h: np.ndarray) -> np.ndarray:
+    if wanted is None:
+        return np.ones(len(h), bool)
+    return (wanted[(h >> np.uint64(6)) % np.uint64(len(wanted))] >> (h & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _template_windows(
     batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarray | None, units: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Windows with at least half plain words; only those that ``wanted`` may hold."""
+    """Windows with at least half plain words; only those that ``wanted`` may hold.
+
+    ``dense`` windows have fewer plain words if all their openers are names.
+    """
+    weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    span = np.arange(size)
     for batch in batches:
         for w in words(batch.column(1)):
-            row, token, value = template(w, units)
-            at, h = windows(row, token, size)
-            plain = np.r_[0, np.cumsum(value == 0)]
-            keep = 2 * (plain[at + size] - plain[at]) >= size
-            if wanted is not None:
-                keep &= (wanted[(h >> np.uint64(6)) % np.uint64(len(wanted))] >> (h & np.uint64(63))) & np.uint64(1) == 1
-            at, h = at[keep], h[keep]
-            slots = value[at[:, None] + np.arange(size)].reshape(-1).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(row[at] + w.first_row)),
-                    pa.array(h.view(np.int64)),
-                    pa.array(at - np.searchsorted(row, row[at])),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(slots)),
-                ],
-                ["id", "window", "at", "slots"],
-            )
+            places = template(w, units)[0]
+            for full_names in (False, True):
+                heads, kind, value, opener = template(w, units, full_names)
+                row = w.row[heads]
+                at = np.flatnonzero(row[: max(0, len(row) - size + 1)] == row[size - 1 :])
+                token = np.where(kind == _LITERAL, value, _PLACEHOLDERS[kind])
+                count = np.r_[0, np.cumsum(kind == _LITERAL)]
+                if full_names:
+                    joined = np.r_[0, np.cumsum(opener & (kind == _NAME))]
+                    at = at[joined[at + size] > joined[at]]
+                opener = opener & (kind == _LITERAL)
+                free = np.r_[0, np.cumsum(opener)]
+                plain = count[at + size] - count[at]
+                at, plain = at[2 * plain >= size], plain[2 * plain >= size]
+                at, h, named = _readings(token, opener, plain, at, weights)
+                keep = _held_by(wanted, h)
+                at, h, named = at[keep], h[keep], named[keep]
+                cells = at[:, None] + span
+                kinds = np.where((named[:, None] >> span) & 1 == 1, _NAME, kind[cells])
+                slots = np.where(kinds == _LITERAL, np.uint64(0), value[cells] & ~np.uint64(3) | kinds.astype(np.uint64))
+                sure = count[at + size] - count[at] - free[at + size] + free[at]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(row[at] + w.first_row)),
+                        pa.array(h.view(np.int64)),
+                        pa.array(np.searchsorted(places, heads[at]) - np.searchsorted(w.row[places], row[at])),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(slots.reshape(-1).view(np.int64))
+                        ),
+                        pa.array(2 * sure < size),
+                    ],
+                    ["id", "window", "at", "slots", "dense"],
+                )
 
 
 def _membership(item_windows: DataFrame) -> np.ndarray:
@@ -122,7 +168,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 5, cove
 
     ``coverage`` is the share of the item's windows that the document holds without
     contradicting placeholders; pairs below the given share are left out. ``changed_slots`` counts the
-    item's numbers, names and units that read otherwise in the document.
+    item's numbers, names and units that read otherwise in the windows that were matched.
 
     Windows in which placeholders outnumber plain words are not compared, so an item made
     only of them, or shorter than ``window`` tokens, is never found. Null and empty texts
@@ -145,14 +191,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 5, cove
         .withColumn("wrong", _contradicting("windows"))
         .withColumn("windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["changes"], F.col("wrong"))))
     )
-    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
+    places = items.groupBy("item_id").agg(
+        F.count_distinct("at").alias("n"), F.collect_set(F.when(F.col("dense"), F.col("at"))).alias("dense")
+    )
     changed = F.size(F.array_distinct(F.flatten("windows.changes")))
+    # Names on all sides can leave too few plain words: held neighbours then speak for a window.
+    between = F.filter("dense", lambda at: F.exists("held", lambda a: (a < at) & F.exists("held", lambda b: (b > at) & (b - a <= window))))
     return (
         aligned.withColumn("changed", changed)
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows.at")))).alias("held"), F.max("changed").alias("changed_slots"))
-        .join(sizes, "item_id")
-        .withColumn("coverage", F.col("held") / F.col("n"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("windows.at"))).alias("held"), F.max("changed").alias("changed_slots"))
+        .join(places, "item_id")
+        .withColumn("coverage", F.size(F.array_union("held", between)) / F.col("n"))
         .filter(F.col("coverage") >= coverage)
         .select("doc_id", "item_id", "coverage", "changed_slots")
     )
