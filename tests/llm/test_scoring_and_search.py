@@ -113,6 +113,15 @@ def test_names_that_open_sentences_may_change(spark):
     assert {r.doc_id: r.changed_slots for r in found.collect()} == {0: 0, 1: 3, 2: 3}
 
 
+def test_short_and_dense_questions_are_found_word_for_word(spark):
+    # Questions are made up for the test.
+    items = ["What is 12 + 7 * 3?", "Who was Ada?", "Add 12 7 3 9 4 8", "Who is it?"]
+    texts = [f"Here it comes. {item} Think well" for item in items[:3]] + ["What is 12 + 7 * 4? Who was Eve? Add 12 7 5 9 4 8", None]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+
+
 def test_mix_meets_targets_and_repeats(spark, make_prose, odd_documents, no_documents, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
     monkeypatch.setattr(mixing, "SHARD_BLOCKS", 20)

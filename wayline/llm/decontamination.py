@@ -8,6 +8,9 @@ parameters of a question, so each may change on its own.
 
 A capitalised word that opens a sentence may be a name or not. Windows with such words are
 compared in both readings.
+
+Windows with too few plain words for a template are compared word for word, and so are
+items that are too short for a window.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.text_arrays import mix, windows, words
+from wayline.llm.text_arrays import Words, mix, windows, words
 
 # Words that count as units after a number.
 UNITS = (
@@ -30,7 +33,7 @@ UNITS = (
 ).split()
 
 FILTER_BITS = 1 << 22
-_SCHEMA = "id long, window long, at long, slots array<long>, dense boolean"
+_SCHEMA = "id long, window long, at long, slots array<long>, dense boolean, literal boolean, short int"
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
 _BREAK = np.zeros(256, bool)
@@ -96,18 +99,52 @@ def _held_by(wanted: np.ndarray | None, h: np.ndarray) -> np.ndarray:
     return (wanted[(h >> np.uint64(6)) % np.uint64(len(wanted))] >> (h & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _short_texts(w: Words, tokens: np.ndarray, size: int, lengths: list[int] | None) -> Iterator[tuple]:
+    """Row, hash and length of runs of ``lengths`` words; without ``lengths``, of the whole
+    texts that have fewer than ``size`` template tokens."""
+    counts = np.bincount(w.row, minlength=w.rows)
+    short = (counts > 0) & (np.bincount(w.row[tokens], minlength=w.rows) < size)
+    for n in np.unique(counts[short]).tolist() if lengths is None else lengths:
+        at, h = windows(w.row, w.hash, n)
+        keep = (short & (counts == n))[w.row[at]] if lengths is None else np.ones(len(at), bool)
+        yield w.row[at[keep]], h[keep], n
+
+
 def _template_windows(
-    batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarray | None, units: np.ndarray
+    batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarray | None, units: np.ndarray, lengths: list[int] | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Windows with at least half plain words; only those that ``wanted`` may hold.
+    """Windows of templates, ``literal`` ones and ``short`` texts; only those that ``wanted``
+    may hold.
 
-    ``dense`` windows have fewer plain words if all their openers are names.
+    ``dense`` windows have less than half plain words if all their openers are names. They
+    are also given word for word, without slots.
     """
+
+    def rows(ids, row, h, at, slots, dense, literal, short=0):
+        offsets = pa.array(np.arange(len(h) + 1, dtype=np.int32) * size)
+        return pa.RecordBatch.from_arrays(
+            [
+                ids.take(pa.array(row)),
+                pa.array(h.view(np.int64)),
+                pa.array(at),
+                pa.ListArray.from_arrays(offsets, pa.array(slots.reshape(-1).view(np.int64))),
+                pa.array(dense),
+                pa.array(np.full(len(h), literal)),
+                pa.array(np.full(len(h), short, np.int32)),
+            ],
+            ["id", "window", "at", "slots", "dense", "literal", "short"],
+        )
+
     weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     span = np.arange(size)
     for batch in batches:
         for w in words(batch.column(1)):
             places = template(w, units)[0]
+            for row, h, n in _short_texts(w, places, size, lengths):
+                keep = _held_by(wanted, h)
+                row, h = row[keep], h[keep]
+                none = np.zeros((len(h), size), np.uint64)
+                yield rows(batch.column(0), row + w.first_row, h, np.zeros(len(h), np.int64), none, np.zeros(len(h), bool), True, n)
             for full_names in (False, True):
                 heads, kind, value, opener = template(w, units, full_names)
                 row = w.row[heads]
@@ -120,6 +157,14 @@ def _template_windows(
                 opener = opener & (kind == _LITERAL)
                 free = np.r_[0, np.cumsum(opener)]
                 plain = count[at + size] - count[at]
+                place = lambda at: np.searchsorted(places, heads[at]) - np.searchsorted(w.row[places], row[at])
+                if not full_names:
+                    exact = at[2 * (plain - free[at + size] + free[at]) < size]
+                    h = mix(sum((value[exact + k] * weights[k] for k in range(size)), np.zeros(len(exact), np.uint64)))
+                    keep = _held_by(wanted, h)
+                    exact, h = exact[keep], h[keep]
+                    none = np.zeros((len(h), size), np.uint64)
+                    yield rows(batch.column(0), row[exact] + w.first_row, h, place(exact), none, np.ones(len(h), bool), True)
                 at, plain = at[2 * plain >= size], plain[2 * plain >= size]
                 at, h, named = _readings(token, opener, plain, at, weights)
                 keep = _held_by(wanted, h)
@@ -128,18 +173,7 @@ def _template_windows(
                 kinds = np.where((named[:, None] >> span) & 1 == 1, _NAME, kind[cells])
                 slots = np.where(kinds == _LITERAL, np.uint64(0), value[cells] & ~np.uint64(3) | kinds.astype(np.uint64))
                 sure = count[at + size] - count[at] - free[at + size] + free[at]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(row[at] + w.first_row)),
-                        pa.array(h.view(np.int64)),
-                        pa.array(np.searchsorted(places, heads[at]) - np.searchsorted(w.row[places], row[at])),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(slots.reshape(-1).view(np.int64))
-                        ),
-                        pa.array(2 * sure < size),
-                    ],
-                    ["id", "window", "at", "slots", "dense"],
-                )
+                yield rows(batch.column(0), row[at] + w.first_row, h, place(at), slots, 2 * sure < size, False)
 
 
 def _membership(item_windows: DataFrame) -> np.ndarray:
@@ -170,16 +204,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 5, cove
     contradicting placeholders; pairs below the given share are left out. ``changed_slots`` counts the
     item's numbers, names and units that read otherwise in the windows that were matched.
 
-    Windows in which placeholders outnumber plain words are not compared, so an item made
-    only of them, or shorter than ``window`` tokens, is never found. Null and empty texts
-    hold nothing. Repeated rows change nothing. Rows with a null id are not judged.
+    Windows in which placeholders outnumber plain words are compared word for word, and
+    count only where that raises the coverage. An item shorter than ``window`` tokens is
+    found wherever its words stand in a row; one of a single word is in every document with
+    that word. Null and empty texts hold nothing. Repeated rows change nothing. Rows with a null id are not judged.
     """
     units = _unit_hashes()
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").filter("id is not null")
     item_windows = items.mapInArrow(lambda b: _template_windows(b, window, None, units), _SCHEMA).distinct().checkpoint()
     wanted = _membership(item_windows)
+    lengths = [r.short for r in item_windows.filter("short > 0").select("short").distinct().collect()]
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    found = docs.mapInArrow(lambda b: _template_windows(b, window, wanted, units), _SCHEMA).select(
+    found = docs.mapInArrow(lambda b: _template_windows(b, window, wanted, units, lengths), _SCHEMA).select(
         F.col("id").alias("doc_id"), "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots")
     )
     items = item_windows.withColumnRenamed("id", "item_id")
@@ -192,17 +228,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 5, cove
         .withColumn("windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["changes"], F.col("wrong"))))
     )
     places = items.groupBy("item_id").agg(
-        F.count_distinct("at").alias("n"), F.collect_set(F.when(F.col("dense"), F.col("at"))).alias("dense")
+        F.collect_set("at").alias("all"),
+        F.collect_set(F.when(~F.col("literal"), F.col("at"))).alias("templates"),
+        F.collect_set(F.when(F.col("dense"), F.col("at"))).alias("dense"),
     )
     changed = F.size(F.array_distinct(F.flatten("windows.changes")))
     # Names on all sides can leave too few plain words: held neighbours then speak for a window.
     between = F.filter("dense", lambda at: F.exists("held", lambda a: (a < at) & F.exists("held", lambda b: (b > at) & (b - a <= window))))
+    share = lambda places: F.try_divide(F.size(F.array_intersect("held", places)), F.size(places))
     return (
         aligned.withColumn("changed", changed)
         .groupBy("doc_id", "item_id")
         .agg(F.array_distinct(F.flatten(F.collect_list("windows.at"))).alias("held"), F.max("changed").alias("changed_slots"))
         .join(places, "item_id")
-        .withColumn("coverage", F.size(F.array_union("held", between)) / F.col("n"))
+        .withColumn("held", F.array_union("held", between))
+        .withColumn("coverage", F.greatest(share("all"), share("templates")))
         .filter(F.col("coverage") >= coverage)
         .select("doc_id", "item_id", "coverage", "changed_slots")
     )
