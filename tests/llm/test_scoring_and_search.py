@@ -80,6 +80,16 @@ def test_licences_are_found_with_changes(spark, make_prose):
     assert licenses.align(list("abcde"), list("xbcye")) == [(1, 1), (2, 2), (4, 4)]
 
 
+def test_related_licences_keep_their_names(spark):
+    texts = {name: f"Some words before. {text} And some after" for name, forms in licenses.TEMPLATES.items() for text in forms[:1]}
+    texts |= {name + " ": f"Some words before. {forms[-1]} And some after" for name, forms in licenses.TEMPLATES.items()}
+    # No template has these versions and names.
+    texts |= {"": "This work is licensed under the GNU General Public License, version 1.", " ": "Licensed under CC BY 1.0. Released under the Other License."}
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts.values())], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
+    assert got == [(k, name.strip()) for k, name in enumerate(texts) if name.strip()]
+
+
 def test_leaks_with_other_values_are_found(spark, odd_documents):
     # Questions are made up for the test.
     item = "A train leaves the old station with 40 wagons and Anna counts 12 km until Anna sees the bridge over the river"
