@@ -71,6 +71,14 @@ def test_url_models_part_alike_urls(spark):
     assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in got)
 
 
+def test_url_models_read_the_query_and_texts_without_scheme(spark):
+    # Hosts are made up for the test.
+    urls = [(k, f"https://site{k}.{'bad' if k % 2 else 'good'}/go?to={'casino-win' if k % 2 else 'city-library'}") for k in range(200)]
+    urls += [(k, f"{'https://' * (k < 220)}page{k}.test/go?to={'casino-win' if k % 2 else 'city-library'}") for k in range(200, 240)]
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), {"bad/": "block", "good/": "allow"}).collect()
+    assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in got) and len(got) == 240
+
+
 def test_licences_are_found_with_changes(spark, make_prose):
     mit = licenses.TEMPLATES["MIT"][1]
     changed = mit.replace("free of charge", "at no cost").replace("Software", "Program", 1)

@@ -1,6 +1,6 @@
 """URL verdicts: host and path rules first, a ratio of two character models for the rest.
 
-The models are smoothed variable-order Markov models of host and path, one for URLs that
+The models are smoothed variable-order Markov models of whole URLs, one for URLs that
 the rules allow and one for those they block: the chance of a character after up to four
 others is blended with the chance after fewer of them. URLs are judged by the difference
 of the two log-likelihoods per character, against a threshold calibrated on labelled URLs
@@ -31,6 +31,13 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def text_of(url: Column) -> Column:
+    """The whole URL, with scheme and host in lower case; empty for null."""
+    url = F.coalesce(url, F.lit(""))
+    head = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.concat(F.translate(head, _UPPER, _LOWER), url.substr(F.length(head) + 1, F.length(url)))
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule that fits, or null."""
     tests = []
@@ -92,21 +99,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     ``rule`` is the longest rule that fits the URL, and gives its verdict; without one, the
     verdict is ``allow`` if ``score`` reaches the calibrated threshold, else ``block``.
     ``score`` is the log-likelihood difference per character. A null URL, or one without
-    ``://``, has an empty host and path and is scored like any other text. Repeated URLs
+    ``://``, has an empty host and path and is scored by its text like any other. Repeated URLs
     teach the models once. Without allowed or blocked URLs to learn from, scores and the
     threshold are still defined. Repeated rows give repeated results.
     """
     rules = RULES if rules is None else rules
-    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
+    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), text_of(F.col("url")).alias("text"))
+    urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
-    texts = urls.select("text", (verdict == "allow").alias("allowed")).distinct().checkpoint()
+    # URLs that differ only after the path are all learned from or all unseen.
+    unseen = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+    texts = urls.select("text", (verdict == "allow").alias("allowed"), unseen.alias("unseen")).distinct().checkpoint()
     learned = texts.filter("allowed is not null")
-    unseen = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     grams = _grams(texts, "text")
-    ratios = gram_ratios(learned.filter(~unseen), grams)
+    ratios = gram_ratios(learned.filter("not unseen"), grams)
     scores = grams.join(ratios, "gram").groupBy("text").agg(F.avg("ratio").alias("score")).checkpoint()
-    limit = _threshold(scores.join(learned.filter(unseen), "text"))
+    limit = _threshold(scores.join(learned.filter("unseen"), "text"))
     judged = F.when(F.col("score") >= limit, "allow").otherwise("block")
     return urls.join(scores, "text").select("page_id", "host", "path", "rule", F.coalesce(verdict, judged).alias("verdict"), "score")
 
