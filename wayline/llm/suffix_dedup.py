@@ -7,6 +7,8 @@ one is a repetition as a whole. Only segments that share a key with a different
 that may repeat themselves, are compared on their bytes, in buckets of bounded size: a two-stage suffix sort (sort the
 suffixes that are smaller than their successors, induce the others by bucket scans)
 brings equal windows together, and adjacent common prefixes of ``length`` bytes mark them.
+A key with more segments than a bucket may hold, as of a phrase that stands in very many
+different texts, is not put in a bucket: its windows are shuffled one by one by their hash.
 """
 
 from __future__ import annotations
@@ -102,6 +104,27 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         )
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every window of the given parts."""
+    for batch in batches:
+        parts = batch.column("part").cast(pa.large_binary())
+        if not len(parts):
+            continue
+        offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
+        data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+        row = np.repeat(np.arange(len(parts)), np.diff(offsets))
+        at = np.flatnonzero(offsets[row + 1] - np.arange(len(data)) >= length)
+        h = mix((sums[at + length] - sums[at]) * powers(_BASE_INVERSE, len(data) + 1)[at])
+        row = row[at]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(h.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array(batch.column("start").to_numpy()[row] + at - offsets[row])],
+            ["window", "id", "start"],
+        )
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of ``text`` (bytes) ordered by at least their first ``depth`` bytes.
 
@@ -190,6 +213,12 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     })
 
 
+def split_crowded(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The segments whose keys fit into a bucket, and the others."""
+    crowded = segments.groupBy("key").count().filter(F.col("count") > BUCKET_SEGMENTS).select("key").checkpoint()
+    return segments.join(crowded, "key", "left_anti"), segments.join(crowded, "key", "left_semi")
+
+
 def repeated_ranges(
     documents: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -216,16 +245,23 @@ def repeated_ranges(
     whole = marked.filter("again").select("id", start.alias("start"), (start + F.expr("place % 256") + length - 1).alias("end"))
     unsure = marked.filter("not again")
     buckets = unsure.count() // BUCKET_SEGMENTS + 1
-    parts = unsure.groupBy("id").agg(
-        F.collect_list(F.struct(F.pmod("key", F.lit(buckets)).alias("bucket"), "place")).alias("parts")
-    )
-    partly = (
-        possible_matches(docs, unsure).join(parts, "id")
-        .mapInArrow(lambda b: _cut(b, length), "bucket long, id long, start long, part binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda t: _compare(t, length), "id long, start long, end long")
-    )
-    return whole.unionAll(partly)
+
+    def cut(segments: DataFrame) -> DataFrame:
+        parts = segments.groupBy("id").agg(
+            F.collect_list(F.struct(F.pmod("key", F.lit(buckets)).alias("bucket"), "place")).alias("parts")
+        )
+        return possible_matches(docs, segments).join(parts, "id").mapInArrow(
+            lambda b: _cut(b, length), "bucket long, id long, start long, part binary"
+        )
+
+    fitting, crowded = split_crowded(unsure)
+    partly = cut(fitting).groupBy("bucket").applyInArrow(lambda t: _compare(t, length), "id long, start long, end long")
+    if crowded.isEmpty():
+        return whole.unionAll(partly)
+    single = cut(crowded).mapInArrow(lambda b: _single_windows(b, length), "window long, id long, start long").checkpoint()
+    first = single.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    again = single.join(first, "window").filter(F.struct("id", "start") != F.col("first"))
+    return whole.unionAll(partly).unionAll(again.select("id", "start", (F.col("start") + length).alias("end")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
