@@ -9,7 +9,7 @@ with all entries, each part carries its ``b`` next-nearest entries with lower bo
 distances, in order, and one more bound for all others (Drake and Hamerly). When entries
 move, the bounds shrink by how far they moved. Only entries whose bound no longer exceeds the
 distance to the part's own entry are compared, in whole numbers, so that results are exact.
-``b`` follows how many were needed. The bounds are kept in checkpoints between rounds.
+``b`` follows how many were needed. Parts and bounds are written as Parquet between rounds.
 """
 
 from __future__ import annotations
@@ -23,9 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.session import run_folder
+
 PARTS, ENTRIES, ROUNDS, SCALE = 16, 64, 2, 256
 LARGEST = 1 << 20
+FARTHEST = 1 << 62
 LABEL_PIECES = 32
+COLUMNS = ("vec_id", "label", "vector", "code", "near", "low", "error")
 _ROWS = 1024
 
 
@@ -37,9 +41,9 @@ def squared_distances(parts: np.ndarray, books: np.ndarray) -> np.ndarray:
     return total
 
 
-def _below(x: np.ndarray) -> np.ndarray:
-    """Square roots, rounded down to single precision."""
-    return np.nextafter(np.sqrt(x).astype(np.float32), np.float32(-1))
+def _distance(squared: np.ndarray) -> np.ndarray:
+    """Distances rounded down to whole numbers, which are safe lower bounds and take little room."""
+    return np.floor(np.sqrt(squared) - 1e-6).astype(np.int64)
 
 
 class Bounds:
@@ -55,23 +59,20 @@ class Bounds:
     @classmethod
     def of_all(cls, distances: np.ndarray, b: int) -> Bounds:
         """Assign parts by their distances to all entries; ties go to the lower index."""
-        rows = np.arange(len(distances))
         code = distances.argmin(1)
-        others = distances.astype(np.float64)
-        others[rows, code] = np.inf
+        others = distances.copy()
+        others[np.arange(len(distances)), code] = FARTHEST
         near = np.argsort(others, axis=1, kind="stable")[:, : b + 1]
-        low = _below(np.take_along_axis(others, near, 1))
-        return cls(code.astype(np.uint8), near[:, :b].astype(np.uint8), low)
+        return cls(code, near[:, :b], _distance(np.take_along_axis(others, near, 1)))
 
     def update(self, parts: np.ndarray, position: np.ndarray, books: np.ndarray, moved: np.ndarray) -> int:
         """Assign the parts anew after entries ``moved``; returns the most entries needed."""
         b = self.near.shape[1]
         self.low[:, :b] -= moved[position[:, None], self.near]
         self.low[:, b] -= moved.max(1)[position]
-        # Shrinking a bound once more covers the rounding of the subtraction.
-        self.low = np.nextafter(np.minimum.accumulate(self.low[:, ::-1], 1)[:, ::-1], np.float32(-np.inf))
+        self.low = np.minimum.accumulate(self.low[:, ::-1], 1)[:, ::-1]
         own = ((parts - books[position, self.code]) ** 2).sum(1)
-        needed = (self.low <= np.sqrt(own)[:, None] * (1 + 1e-12)).sum(1)
+        needed = (self.low <= np.sqrt(own)[:, None] + 1e-6).sum(1)
         unsure = np.flatnonzero(needed > b)
         if len(unsure):
             found = Bounds.of_all(((parts[unsure, None] - books[position[unsure]]) ** 2).sum(2), b)
@@ -80,14 +81,13 @@ class Bounds:
         deepest = int(needed[unsure].max(initial=0))
         if deepest:
             # The own entry and the first ones in order. A row that needs fewer has no nearer one there.
-            named = np.column_stack([self.code[unsure], self.near[unsure, :deepest]]).astype(np.int64)
+            named = np.column_stack([self.code[unsure], self.near[unsure, :deepest]])
             exact = ((parts[unsure, None] - books[position[unsure, None], named]) ** 2).sum(2)
             best = np.take_along_axis(named, np.lexsort((named, exact), axis=1)[:, :1], 1)
             self.code[unsure] = best[:, 0]
             left = named != best
-            named, exact = named[left].reshape(-1, deepest), exact[left].reshape(-1, deepest)
-            low = np.column_stack([_below(exact), self.low[unsure, deepest:b]])
-            near = np.column_stack([named, self.near[unsure, deepest:]])
+            near = np.column_stack([named[left].reshape(-1, deepest), self.near[unsure, deepest:]])
+            low = np.column_stack([_distance(exact[left]).reshape(-1, deepest), self.low[unsure, deepest:b]])
             order = np.argsort(low, axis=1, kind="stable")
             self.near[unsure] = np.take_along_axis(near, order, 1)
             low = np.column_stack([np.take_along_axis(low, order, 1), self.low[unsure, b]])
@@ -99,21 +99,24 @@ class Bounds:
         self.near, self.low = self.near[:, :b], self.low[:, : b + 1]
 
 
-def _state(table: dict, parts: np.ndarray, bounds: Bounds, books: np.ndarray) -> pa.RecordBatch:
-    """Rows with codes, errors and bounds, as they are kept between rounds."""
-    rows, positions, _ = parts.shape
-    position = np.tile(np.arange(positions), rows)
-    flat = parts.reshape(rows * positions, -1)
-    error = ((flat - books[position, bounds.code]) ** 2).sum(1).reshape(rows, positions).sum(1)
-    held = {"code": bounds.code, "near": bounds.near, "low": bounds.low}
-    for name, values in held.items():
-        table[name] = pa.array([row.tobytes() for row in np.ascontiguousarray(values).reshape(rows, -1)], pa.binary())
-    return pa.RecordBatch.from_pydict(table | {"error": pa.array(error)})
+def _lists(values: np.ndarray, rows: int) -> pa.Array:
+    """An array of numbers as one list per row."""
+    width = values.size // rows
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(values.reshape(-1), pa.int32()))
+
 
+def _numbers(column: pa.Array, *shape: int) -> np.ndarray:
+    """Equally long lists as one array of whole numbers."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(shape)
 
-def _matrix(column: pa.Array, dtype: type, *shape: int) -> np.ndarray:
-    """Equally long binary values as one array."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(shape).copy()
+
+def _state(vec_id: pa.Array, label: pa.Array, parts: np.ndarray, bounds: Bounds, books: np.ndarray) -> pa.RecordBatch:
+    """Rows with codes, errors and bounds, as they are kept between rounds."""
+    rows = len(vec_id)
+    position = np.tile(np.arange(len(books)), rows)
+    error = ((parts - books[position, bounds.code]) ** 2).sum(1).reshape(rows, -1).sum(1)
+    lists = [_lists(values, rows) for values in (parts, bounds.code, bounds.near, bounds.low)]
+    return pa.RecordBatch.from_arrays([vec_id, label, *lists, pa.array(error)], [*COLUMNS])
 
 
 def _first_round(books: np.ndarray, b: int):
@@ -123,12 +126,10 @@ def _first_round(books: np.ndarray, b: int):
         for batch in batches:
             for first in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(first, _ROWS)
-                values = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                values = part.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
                 parts = np.floor(SCALE * values).astype(np.int64).reshape(-1, positions, width)
-                distances = squared_distances(parts, books).reshape(-1, books.shape[1])
-                whole = pa.array([row.tobytes() for row in parts.astype("<i4").reshape(len(parts), -1)], pa.binary())
-                yield _state({"vec_id": part.column("vec_id"), "label": part.column("label"), "vector": whole},
-                             parts, Bounds.of_all(distances, b), books)
+                bounds = Bounds.of_all(squared_distances(parts, books).reshape(-1, books.shape[1]), b)
+                yield _state(part.column("vec_id"), part.column("label"), parts.reshape(-1, width), bounds, books)
 
     return assign
 
@@ -138,32 +139,29 @@ def _next_round(books: np.ndarray, moved: np.ndarray, least: int):
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch.column("near")).to_numpy()
+            sizes = pc.list_value_length(batch.column("near")).to_numpy()
             # Rows of one size have bounds for equally many entries.
             for size in np.unique(sizes):
                 same = batch.filter(pa.array(sizes == size))
                 for first in range(0, same.num_rows, _ROWS):
                     part, b = same.slice(first, _ROWS), int(size) // positions
                     n = part.num_rows * positions
-                    parts = _matrix(part.column("vector"), "<i4", n, width).astype(np.int64)
-                    bounds = Bounds(_matrix(part.column("code"), np.uint8, n), _matrix(part.column("near"), np.uint8, n, b),
-                                    _matrix(part.column("low"), np.float32, n, b + 1))
+                    parts = _numbers(part.column("vector"), n, width)
+                    bounds = Bounds(*(_numbers(part.column(c), *shape) for c, shape in (("code", (n,)), ("near", (n, b)), ("low", (n, b + 1)))))
                     deepest = bounds.update(parts, np.tile(np.arange(positions), part.num_rows), books, moved)
                     bounds.keep(min(b, max(least, deepest)))
-                    same_columns = {name: part.column(name) for name in ("vec_id", "label", "vector")}
-                    yield _state(same_columns, parts.reshape(-1, positions, width), bounds, books)
+                    yield _state(part.column("vec_id"), part.column("label"), parts, bounds, books)
 
     return assign
 
 
 def _sums(positions: int, entries: int, width: int):
-    """Per batch and codebook entry: how many parts it has, and their sum per component."""
+    """Per batch and codebook component: the parts of its entry, and their sum there."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = _matrix(batch.column("vector"), "<i4", -1, width).astype(np.int64)
-            cell = (_matrix(batch.column("code"), np.uint8, -1, positions) + np.arange(positions) * entries).reshape(-1)
+            cell = (_numbers(batch.column("code"), -1, positions) + np.arange(positions) * entries).reshape(-1)
             total = np.zeros((positions * entries, width), np.int64)
-            np.add.at(total, cell, parts)
+            np.add.at(total, cell, _numbers(batch.column("vector"), -1, width))
             count = np.bincount(cell, minlength=len(total))
             used = np.flatnonzero(count)
             at = (used[:, None] * width + np.arange(width)).reshape(-1)
@@ -189,36 +187,41 @@ def vector_codes(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES,
     if entries > 256:
         raise ValueError("a code byte tells 256 entries apart at most")
     whole = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < LARGEST, F.lit(False)))
-    rows = vectors.filter(whole & (F.size("embedding") > 0)).select("vec_id", "label", "embedding")
-    seeds = np.array([r.embedding for r in _of_first_length(rows, entries)], np.float64)
+    rows = vectors.filter(whole & (F.size("embedding") > 0)).select("vec_id", "label", F.col("embedding").alias("vector"))
+    seeds = np.array([r.vector for r in _of_first_length(rows, entries)], np.float64)
     if not len(seeds):
         return rows.select("vec_id", "label", F.lit(b"").alias("code"), F.lit(0).cast("long").alias("error")), np.zeros((parts, 0, 0), np.int64)
     if seeds.shape[1] % parts:
         raise ValueError(f"vectors of {seeds.shape[1]} components can't be cut into {parts} equal parts")
     width = seeds.shape[1] // parts
     books = np.floor(SCALE * seeds).astype(np.int64).reshape(len(seeds), parts, width).transpose(1, 0, 2)
-    b, least = min(len(seeds) - 1, entries // 4), entries // 8
+    b, least = min(len(seeds) - 1, max(entries // 8, 1)), entries // 16
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = f"vec_id {kinds['vec_id']}, label {kinds['label']}, vector binary, code binary, near binary, low binary, error long"
-    state = rows.filter(F.size("embedding") == seeds.shape[1]).mapInArrow(_first_round(books, b), schema).checkpoint()
-    for _ in range(rounds):
+    lists = ", ".join(f"{c} array<int>" for c in COLUMNS[2:-1])
+    schema = f"vec_id {kinds['vec_id']}, label {kinds['label']}, {lists}, error long"
+    spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "vector_codes")
+    state = rows.filter(F.size("vector") == seeds.shape[1]).mapInArrow(_first_round(books, b), schema)
+    for number in range(rounds):
+        state.drop("error").write.parquet(f"{folder}/round-{number}")
+        state = spark.read.parquet(f"{folder}/round-{number}")
         # One row per codebook component reaches the driver, whatever the number of vectors.
         sums = state.select("vector", "code").mapInArrow(_sums(parts, len(seeds), width), "at long, total long, count long")
         new = books.copy().reshape(-1)
         for at, total, count in sums.groupBy("at").agg(F.sum("total"), F.sum("count")).collect():
             new[at] = total // count
         new = new.reshape(books.shape)
-        moved = np.nextafter(np.sqrt(((new - books) ** 2).sum(2)).astype(np.float32), np.float32(np.inf))
-        books = new
-        state = state.drop("error").mapInArrow(_next_round(books, moved, least), schema).checkpoint()
-    return state.select("vec_id", "label", "code", "error"), books
+        moved = np.ceil(np.sqrt(((new - books) ** 2).sum(2)) + 1e-6).astype(np.int64)
+        books, state = new, state.mapInArrow(_next_round(new, moved, least), schema)
+    code = F.unhex(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    state.select("vec_id", "label", code.alias("code"), "error").write.parquet(f"{folder}/codes")
+    return spark.read.parquet(f"{folder}/codes"), books
 
 
 def _of_first_length(rows: DataFrame, count: int) -> list:
     """The ``count`` rows with the smallest ids among those as long as the very first."""
-    order = F.col("vec_id"), F.col("embedding")
+    order = F.col("vec_id"), F.col("vector")
     first = rows.orderBy(*order).limit(1).collect()
-    return rows.filter(F.size("embedding") == len(first[0].embedding)).orderBy(*order).limit(count).collect() if first else []
+    return rows.filter(F.size("vector") == len(first[0].vector)).orderBy(*order).limit(count).collect() if first else []
 
 
 def embedding_codes(spark, data_dir: str) -> DataFrame:
