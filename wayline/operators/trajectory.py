@@ -124,7 +124,8 @@ def interval_split(begin_ns: Column, end_ns: Column, n: Column, i: Column) -> tu
     Boundary k is ``begin + k * floor((end - begin) / n)``; the last part ends exactly at
     ``end``. One part covers the whole interval.
     """
-    step = F.floor((end_ns - begin_ns) / n).cast("long")
+    # Whole-number division: a double can't hold the nanoseconds of more than 104 days.
+    step = F.call_function("div", end_ns - begin_ns, n)
     start = begin_ns + i.cast("long") * step
     stop = F.when(i == n - 1, end_ns).otherwise(begin_ns + (i.cast("long") + 1) * step)
     return start, stop

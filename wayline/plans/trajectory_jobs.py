@@ -24,7 +24,10 @@ from wayline.sources.trajectory_io import (
 
 
 def parsed_timeline(spark: SparkSession, data_dir: str, first_begin_time: str | None = None) -> DataFrame:
-    timeline = read_table(spark, data_dir, "timeline")
+    return parse_with_override(read_table(spark, data_dir, "timeline"), first_begin_time)
+
+
+def parse_with_override(timeline: DataFrame, first_begin_time: str | None = None) -> DataFrame:
     if first_begin_time is not None:
         timeline = apply_first_begin_override(timeline, first_begin_time)
     return tj.parse_timeline(timeline)
@@ -52,13 +55,20 @@ def build_trajectory(
     first_begin_time: str | None = None,
     zone: str = NEW_YORK,
 ) -> DataFrame:
-    """Timeline export to one timed row per stay and path point, ordered per device.
+    """Timeline export to one timed row per stay and path point, ordered per device."""
+    return trajectory_of(read_table(spark, data_dir, "timeline"), first_begin_time, zone)
+
+
+def trajectory_of(timeline: DataFrame, first_begin_time: str | None = None, zone: str = NEW_YORK) -> DataFrame:
+    """Build and write the trajectory of a timeline: a table, or export files as read by
+    ``read_timeline_csv``.
 
     Rejected segments go to a quarantine folder with their reason; the trajectory is
     written once as Parquet (cutting the lineage) and from that as per-device CSV.
     """
+    spark = timeline.sparkSession
     out = run_folder(spark, "build_trajectory")
-    parsed = parsed_timeline(spark, data_dir, first_begin_time)
+    parsed = parse_with_override(timeline, first_begin_time)
     tj.timeline_rejects(parsed).write.parquet(f"{out}/rejects")
     tj.trajectory_from_parsed(parsed).write.parquet(f"{out}/trajectory")
     trajectory = spark.read.parquet(f"{out}/trajectory")
