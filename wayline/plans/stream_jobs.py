@@ -20,6 +20,7 @@ from wayline.sources.messages import decode_feed
 from wayline.sources.tables import table_path
 from wayline.sources.versioned import VersionedTable
 from wayline.streaming import stateful as st
+from wayline.streaming.landed_files import LandedFiles
 from wayline.streaming.ingest import IngestLayout, MessageSource, run_feed_ingest
 
 
@@ -41,6 +42,7 @@ def ingest(spark: SparkSession, data_dir: str, job: str, topics: FeedTopics = DE
 
 
 def landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    LandedFiles(spark, folder).settle()
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(folder)
 
 

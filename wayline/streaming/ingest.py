@@ -8,14 +8,19 @@ a filter, a JSON decode, a watermark and an append-only file sink.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.times import NEW_YORK
 from wayline.schemas import DEFAULT_TOPICS, FEEDS, MESSAGES, FeedTopics
+from wayline.session import run_folder
 from wayline.sources.messages import decode_feed
+from wayline.streaming.landed_files import LandedFiles
 
 WATERMARK = "2 minutes"
 
@@ -58,7 +63,8 @@ def feed_stream(
 
     Nothing stateful follows the watermark, so rows behind it are still written.
     """
-    decoded = decode_feed(messages, feed, topics, zone)
+    # Rows per batch, for monitoring.
+    decoded = decode_feed(messages, feed, topics, zone).observe("landed", F.count(F.lit(1)).alias("rows"))
     return decoded.withWatermark("timestamp", watermark) if watermark else decoded
 
 
@@ -101,9 +107,18 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
 
 @dataclass
 class IngestLayout:
-    """Landed folder and checkpoint of each feed under one root."""
+    """Landed folder and checkpoint of each feed under one root.
+
+    ``made_here`` says that this run made the root, so files under it may be removed.
+    """
 
     root: str
+    made_here: bool = False
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, job: str) -> IngestLayout:
+        """A new root for one run of ``job``."""
+        return cls(f"{run_folder(spark, job)}/ingest", made_here=True)
 
     def output(self, feed: str) -> str:
         return f"{self.root}/data/{feed}"
@@ -111,6 +126,9 @@ class IngestLayout:
     def checkpoint(self, feed: str) -> str:
         return f"{self.root}/checkpoints/{feed}"
 
+    def files(self, spark: SparkSession, feed: str) -> LandedFiles:
+        return LandedFiles(spark, self.output(feed), self.made_here)
+
 
 def start_feed_ingest(
     spark: SparkSession,
@@ -128,6 +146,7 @@ def start_feed_ingest(
     """
     queries = []
     for feed in feeds:
+        layout.files(spark, feed).settle()
         # Each query reads only its own topic from a bus; a file replay is filtered.
         stream = feed_stream(source.read_stream(spark, topics, only=topics.topic(feed)), feed, topics, zone)
         queries.append(
@@ -151,3 +170,63 @@ def run_feed_ingest(
     queries = start_feed_ingest(spark, source, layout, topics, zone, feeds, available_now=True)
     await_all(spark, queries)
     return {f: layout.output(f) for f in feeds}
+
+
+class RunningIngest:
+    """The running ingests of all feeds, by feed."""
+
+    def __init__(self, queries: dict[str, StreamingQuery]):
+        self.queries = queries
+        self._rows: dict[str, dict[int, int]] = {feed: {} for feed in queries}
+
+    def wait_until_landed(self) -> None:
+        """Wait until every message that has arrived by now is in its landed folder.
+
+        A failed ingest is raised as soon as it is found.
+        """
+        for query in self.queries.values():
+            query.processAllAvailable()
+        self._note_batches()
+
+    def batches(self) -> dict[str, int]:
+        """Batches that landed rows so far, per feed.
+
+        Spark keeps the reports of the last hundred batches (``numRecentProgressUpdates``).
+        Batches beyond that count if ``wait_until_landed`` was called in between.
+        """
+        self._note_batches()
+        return {feed: sum(n > 0 for n in rows.values()) for feed, rows in self._rows.items()}
+
+    def _note_batches(self) -> None:
+        for feed, query in self.queries.items():
+            for report in query.recentProgress:
+                if "landed" in report.observedMetrics:
+                    rows = self._rows[feed]
+                    rows[report.batchId] = max(rows.get(report.batchId, 0), report.observedMetrics["landed"].rows)
+
+
+@contextmanager
+def running_feed_ingest(
+    spark: SparkSession,
+    source: MessageSource,
+    layout: IngestLayout,
+    interval: str | None = None,
+    topics: FeedTopics = DEFAULT_TOPICS,
+    zone: str = NEW_YORK,
+    feeds: tuple[str, ...] = FEEDS,
+) -> Iterator[RunningIngest]:
+    """Keep the ingests of all feeds running for the length of a ``with`` block.
+
+    They look for new messages every ``interval`` (``"1 minute"``), by default at once. At the
+    end all messages that have arrived are landed and the queries stopped, so that a later
+    run goes on from their checkpoints. If one fails, or the block does, all are stopped and
+    the error is raised.
+    """
+    queries = start_feed_ingest(spark, source, layout, topics, zone, feeds, available_now=False, processing_time=interval)
+    ingest = RunningIngest(dict(zip(feeds, queries)))
+    try:
+        yield ingest
+        ingest.wait_until_landed()
+    finally:
+        for query in queries:
+            query.stop()
