@@ -102,3 +102,35 @@ def test_corrupt_record_column(spark):
     bad = [r for r in out if r.id is None][0]
     assert bad._corrupt == "not json"
     assert [r for r in out if r.id == "a"][0]._corrupt is None
+
+
+# Values made up for the test: (value, id, speed, direction, year) as they should land.
+STRICT = [
+    ('{"id": "a", "speed": 1.5, "year": 3}', "a", 1.5, None, 3),
+    ('{"id": "a"} x', None, None, None, None),
+    ('{"id": "a"}]', None, None, None, None),
+    ('{"id": "a"}, {"id": "b"}', None, None, None, None),
+    ('{"id": "a"}{}', None, None, None, None),
+    ('[{"id": "a"}]', None, None, None, None),
+    ("{'id': 'a'}", None, None, None, None),
+    ('{"id": "b", "speed": "NaN", "year": 2.5}', "b", None, None, None),
+    ('{"id": "b", "speed": NaN}', None, None, None, None),
+    ('{"id": {"x": 1}, "speed": 2, "direction": "{north}"}', None, 2.0, "{north}", None),
+    ('{"id": 7, "direction": [1]}', "7", None, "[1]", None),
+    ('{"id": "a", "id": "b"}', "b", None, None, None),
+    (' {"id": "c"}\n', "c", None, None, None),
+]
+
+
+def test_values_are_decoded_strictly(spark):
+    msgs = messages(spark, "vehicle_data", [v for v, *_ in STRICT])
+    for decoded in (decode_feed(msgs, "vehicle_data", with_meta=True), decode_feeds(msgs)):
+        rows = decoded.orderBy("offset").select("id", "speed", "direction", "year").collect()
+        assert [tuple(r) for r in rows] == [tuple(want) for _, *want in STRICT]
+
+
+def test_a_location_is_two_numbers(spark):
+    texts = ["[40.5,-74]", '["NaN",1.0]', '["1",2]', "[1,2,3]", "[1]", "[1,null]", "{}", None]
+    lat, lon = location_pair("t")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lat, lon).collect()
+    assert [tuple(r) for r in rows] == [(40.5, -74.0)] + [(None, None)] * 7

@@ -31,7 +31,7 @@ def round_decimal_text(text: Column | str, places: int = 6) -> Column:
 
 def location_pair(text: Column | str) -> tuple[Column, Column]:
     """Unpack location JSON text ``[lat, lon]``; both null unless it holds two numbers."""
-    arr = F.from_json(_col(text), "array<double>")
+    arr = F.from_json(_col(text), "array<double>", {"allowNonNumericNumbers": "false"})
     ok = (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNotNull()
     return F.when(ok, F.get(arr, 0)), F.when(ok, F.get(arr, 1))
 

@@ -54,7 +54,7 @@ def redelivered_records(decoded: DataFrame) -> DataFrame:
     d = decoded.filter(F.col("id").isNotNull())
     per = d.groupBy("feed", "id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("value").alias("distinct_values"),
+        F.countDistinct(F.md5("value")).alias("distinct_values"),
         F.min("broker_ts").alias("first_broker_ts"),
     )
     return per.filter(F.col("copies") >= 2)
@@ -253,12 +253,12 @@ def approx_distinct_devices(vehicle: DataFrame, zone: str = NEW_YORK, lg_k: int
     """Records and an HLL sketch estimate of distinct devices per cell and local day.
 
     The sketch keeps exact coupons for small groups, and at ``lg_k`` = 14 its relative
-    standard error is about 0.8 %. Sketches are mergeable for later roll-ups.
+    standard error is about 0.8 %. Ids get a prefix, as a sketch skips empty text. Sketches are mergeable for later roll-ups.
     """
     v = with_cell(positioned(vehicle.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())))
     return v.groupBy("cell_y", "cell_x", local_date("timestamp", zone).alias("local_date")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("deviceId", lg_k)).alias("devices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("id:"), F.col("deviceId")), lg_k)).alias("devices"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.times import NEW_YORK
 from wayline.operators import feed_stats as fs
+from wayline.operators.common import latest_by
 from wayline.operators import route as rt
 from wayline.operators.feeds import feed_fan_out, to_wire
 from wayline.plans.weather_jobs import hourly_readings, point_summaries, weather_points
@@ -132,7 +133,7 @@ def top_devices_by_messages(spark: SparkSession, data_dir: str, n: int = 10) ->
     m = m.withColumn("_v", F.try_parse_json("_t"))
     dev_type = json_type(F.col("_v"), "deviceId")
     counted = m.select(
-        F.when(is_single_json_object(F.col("_t"), F.col("_v")) & (dev_type == "STRING"),
+        F.when(is_single_json_object(F.col("_t")) & (dev_type == "STRING"),
                F.try_variant_get(F.col("_v"), "$.deviceId", "string")).alias("device_id")
     ).filter(F.col("device_id").isNotNull())
     return fs.top_devices(counted, n)
@@ -278,7 +279,7 @@ def merge_incidents(spark: SparkSession, root: str, emergency_batch: DataFrame)
     """
     journal = VersionedTable(spark, f"{root}/journal")
     incidents = VersionedTable(spark, f"{root}/incidents")
-    rows = incident_journal_rows(emergency_batch).dropDuplicates(["record_key"])
+    rows = latest_by(incident_journal_rows(emergency_batch), ["record_key"], ["partition", "offset"])
     journal.insert_new(rows, ["record_key"])
     all_rows = journal.read()
     touched = rows.select("incidentId").distinct()

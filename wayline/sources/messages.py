@@ -26,28 +26,47 @@ def value_text(value: Column | str = "value") -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")
 
 
-def parse_value(schema: StructType, value: Column | str = "value", corrupt_column: str | None = None) -> Column:
-    """The JSON value parsed once into a struct of ``schema`` (timestamps as text).
+# Numbers as the JSON standard has them: no NaN, no Infinity.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-    Permissive: text that is not a JSON object gives all nulls, a field that cannot be
-    read as its type is null, unknown fields are ignored. With ``corrupt_column`` the
-    struct also holds the raw text of values that failed to parse.
+
+def parse_value(schema: StructType | str, value: Column | str = "value") -> Column:
+    """The JSON value parsed once, as an array that ``object_of`` reads.
+
+    The value is parsed as the first element of an array, before an empty object. Only if the
+    text holds exactly one JSON value, and nothing after it, are there two elements.
     """
-    wire = wire_schema(schema)
-    if corrupt_column is None:
-        return F.from_json(value_text(value), wire)
-    wire = StructType([*wire.fields, StructField(corrupt_column, StringType(), True)])
-    return F.from_json(value_text(value), wire, {"columnNameOfCorruptRecord": corrupt_column})
+    wire = wire_schema(schema) if isinstance(schema, StructType) else schema
+    element = wire if isinstance(wire, str) else wire.simpleString()
+    return F.from_json(F.concat(F.lit("["), value_text(value), F.lit(",{}]")), f"array<{element}>", STRICT_JSON)
+
+
+def object_of(parsed: Column | str) -> Column:
+    """The struct that a parsed value holds, or null if it wasn't exactly one JSON object."""
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+
 
+def _unless_object(text: Column, name: str, value: Column | str) -> Column:
+    """A field's text, or null if the field holds a JSON object."""
+    # Few strings start like an object, so hardly any value is parsed again.
+    is_object = F.coalesce(json_type(F.try_parse_json(value_text(value)), name).startswith("OBJECT"), F.lit(False))
+    return F.when(~text.startswith("{"), text).when(~is_object, text)
 
-def decoded_fields(schema: StructType, parsed: str = "_d", zone: str = NEW_YORK) -> list[Column]:
-    """Columns of ``schema`` taken from a parsed struct column; event time is wall-clock
-    text in ``zone`` and becomes that instant."""
+
+def decoded_fields(schema: StructType, parsed: str = "_d", zone: str = NEW_YORK, value: str = "value") -> list[Column]:
+    """Columns of ``schema`` taken from a parsed ``value``.
+
+    Text that isn't exactly one JSON object gives all nulls. So does a field that cannot be
+    read as its type; string fields take any JSON value but an object. Unknown fields are
+    ignored. Event time is wall-clock text in ``zone`` and becomes that instant.
+    """
     cols = []
     for f in schema.fields:
-        c = F.col(parsed)[f.name]
+        c = object_of(parsed)[f.name]
         if isinstance(f.dataType, TimestampType):
             c = parse_zoned_wall_clock(c, zone)
+        elif isinstance(f.dataType, StringType):
+            c = _unless_object(c, f.name, value)
         cols.append(c.alias(f.name))
     return cols
 
@@ -68,10 +87,9 @@ def decode_feed(
     msgs = messages.filter(F.col("topic") == topics.topic(feed))
     meta = ["topic", "partition", "offset", "broker_ts"] if with_meta else []
     parsed = msgs.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
-        parse_value(schema, "value", corrupt_column).alias("_d"),
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value", parse_value(schema).alias("_d"),
     )
-    extra = [F.col("_d")[corrupt_column].alias(corrupt_column)] if corrupt_column else []
+    extra = [F.when(object_of("_d").isNull(), value_text("value")).alias(corrupt_column)] if corrupt_column else []
     return parsed.select(*meta, *decoded_fields(schema, "_d", zone), *extra)
 
 
@@ -136,14 +154,9 @@ def one_per_record(decoded: DataFrame, drop_null_ids: bool = False) -> DataFrame
     return latest_by(keyed, part, ["partition", "offset"]).drop("_rk")
 
 
-def is_single_json_object(text: Column, variant: Column | None = None) -> Column:
-    """True when the text holds exactly one JSON object and nothing after it.
-
-    ``variant`` may pass ``try_parse_json(text)`` when the caller already has it.
-    """
-    v = F.try_parse_json(text) if variant is None else variant
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & (F.size(wrapped) == 1), F.lit(False))
+def is_single_json_object(text: Column) -> Column:
+    """True when the text holds exactly one JSON object and nothing after it."""
+    return F.coalesce(object_of(parse_value("struct<_:string>", text)).isNotNull(), F.lit(False))
 
 
 def json_type(variant: Column, field: str) -> Column:
@@ -185,7 +198,7 @@ def reject_reasons(messages: DataFrame, topics: FeedTopics = DEFAULT_TOPICS, zon
     fields = superset_feed_schema().fieldNames()
     typed = m.select(
         "topic", "partition", "offset", "value", "_t", "_v",
-        (F.coalesce(F.is_valid_utf8("_t"), F.lit(False)) & is_single_json_object(F.col("_t"), F.col("_v"))).alias("_obj"),
+        (F.coalesce(F.is_valid_utf8("_t"), F.lit(False)) & is_single_json_object(F.col("_t"))).alias("_obj"),
         *[json_type(F.col("_v"), f).alias("_jt_" + f) for f in fields],
     )
     mistyped = F.lit(False)
