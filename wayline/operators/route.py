@@ -59,6 +59,15 @@ def route_table(records: DataFrame) -> DataFrame:
     return per.select(*cols).select(*ROUTE_COLUMNS)
 
 
+def vehicle_positions(vehicle: DataFrame) -> DataFrame:
+    """``device_id, event_ts, lat, lon`` as in the route table, from vehicle records alone."""
+    record = F.struct(F.col("id").isNull(), "id", "location")
+    r = vehicle.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    per = r.groupBy(F.col("deviceId").alias("device_id"), F.col("timestamp").alias("event_ts")).agg(F.min(record).alias("r"))
+    lat, lon = location_pair("r.location")
+    return per.select("device_id", "event_ts", lat.alias("lat"), lon.alias("lon"))
+
+
 def speed_by_weather_type(route: DataFrame) -> DataFrame:
     r = route.filter(F.col("speed").isNotNull())
     return r.groupBy("weather_type").agg(

@@ -34,6 +34,24 @@ def _hav(a: Column, b: Column) -> Column:
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
+def path_shape(points: Column) -> dict[str, Column]:
+    """Number of points, length, mean step, straightness and end-to-end distance of a path."""
+    pts = F.coalesce(points, F.array().cast("array<string>"))
+    n = F.size(pts)
+    steps = F.zip_with(F.slice(pts, 1, F.greatest(n - 1, F.lit(0))),
+                       F.when(n > 1, F.slice(pts, 2, n - 1)).otherwise(F.array().cast("array<string>")),
+                       _hav)
+    length = F.aggregate(steps, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    chord = F.when(n > 1, _hav(F.get(pts, 0), F.get(pts, n - 1))).otherwise(F.lit(0.0))
+    return {
+        "n_points": n.cast("double"),
+        "geo_length": length,
+        "mean_step": F.when(n > 1, length / (n - 1)).otherwise(F.lit(0.0)),
+        "straightness": F.when(length > 0, chord / length).otherwise(F.lit(1.0)),
+        "chord": chord,
+    }
+
+
 def path_examples(parsed: DataFrame) -> DataFrame:
     """Paths with parseable times, end after begin, distance and activity, as examples."""
     p = parsed.filter(
@@ -42,13 +60,6 @@ def path_examples(parsed: DataFrame) -> DataFrame:
         & (F.col("end_ts") > F.col("begin_ts"))
         & F.col("distance").isNotNull() & F.col("activity").isNotNull()
     )
-    pts = F.coalesce(F.col("points"), F.array().cast("array<string>"))
-    n = F.size(pts)
-    steps = F.zip_with(F.slice(pts, 1, F.greatest(n - 1, F.lit(0))),
-                       F.when(n > 1, F.slice(pts, 2, n - 1)).otherwise(F.array().cast("array<string>")),
-                       _hav)
-    length = F.aggregate(steps, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-    chord = F.when(n > 1, _hav(F.get(pts, 0), F.get(pts, n - 1))).otherwise(F.lit(0.0))
     dur = seconds_between("begin_ts", "end_ts")
     out = p.select(
         "segment_id",
@@ -56,11 +67,7 @@ def path_examples(parsed: DataFrame) -> DataFrame:
         F.log1p(dur).alias("log_duration"),
         F.log1p(F.greatest(F.col("distance"), F.lit(0.0))).alias("log_distance"),
         (F.col("distance") / dur).alias("speed"),
-        n.cast("double").alias("n_points"),
-        length.alias("geo_length"),
-        F.when(n > 1, length / (n - 1)).otherwise(F.lit(0.0)).alias("mean_step"),
-        F.when(length > 0, chord / length).otherwise(F.lit(1.0)).alias("straightness"),
-        chord.alias("chord"),
+        *[c.alias(name) for name, c in path_shape(F.col("points")).items()],
     )
     return out.na.fill(0.0, list(FEATURES))
 

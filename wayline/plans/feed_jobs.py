@@ -13,6 +13,8 @@ from wayline.functions.times import NEW_YORK
 from wayline.operators import feed_stats as fs
 from wayline.operators.common import latest_by
 from wayline.operators import route as rt
+from wayline.operators.field_profile import field_profile
+from wayline.operators.map_line import route_lines
 from wayline.operators.feeds import feed_fan_out, to_wire
 from wayline.plans.weather_jobs import hourly_readings, point_summaries, weather_points
 from wayline.schemas import DEFAULT_TOPICS, FeedTopics
@@ -105,6 +107,11 @@ def feed_message_rejects(spark: SparkSession, data_dir: str, topics: FeedTopics
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that messages carry, to spot data that the fixed schemas drop."""
+    return field_profile(messages_table(spark, data_dir))
+
+
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.late_events(decoded_messages(spark, data_dir))
 
@@ -221,6 +228,12 @@ def route_weather_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.route_weather_by_cell(route_records(spark, data_dir))
 
 
+def route_line_for_map(spark: SparkSession, data_dir: str, tolerance_m: float = 20.0) -> DataFrame:
+    """The positions that each device's daily route needs on a map."""
+    positions = rt.vehicle_positions(decoded_feed(spark, data_dir, "vehicle_data"))
+    return route_lines(positions, tolerance_m)
+
+
 def incident_route_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_messages(spark, data_dir)
     return rt.incident_route_proximity(rt.route_table(d), d.filter(F.col("feed") == "emergency_data"))

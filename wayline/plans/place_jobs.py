@@ -1,5 +1,5 @@
-"""Jobs over stays and trips: place clustering, origin-destination counts, travel modes,
-weather per trip."""
+"""Jobs over stays and trips: place clustering, origin-destination counts, travel modes
+and times, weather per trip."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from wayline.operators import places as pl
 from wayline.operators import timeline_stats as ts
 from wayline.operators import trajectory as tj
 from wayline.operators import travel_mode as tm
+from wayline.operators import travel_time as tt
 from wayline.operators.common import most_frequent
 from wayline.plans.trajectory_jobs import parsed_timeline
 from wayline.sources.tables import read_table
@@ -31,6 +32,12 @@ def travel_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.fit_and_predict(examples, (F.col("segment_id") % 5) == 0)
 
 
+def travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted travel time of held-out paths (segment id divisible by 5)."""
+    examples = tt.journey_examples(parsed_timeline(spark, data_dir))
+    return tt.predict_seconds(examples, (F.col("segment_id") % 5) == 0)
+
+
 def trip_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather met on each trip: the stored hourly readings over the trip's path points.
 

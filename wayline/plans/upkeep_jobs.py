@@ -11,8 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.geo import pack_location
+from wayline.functions.ids import stable_uuid
+from wayline.operators.weather import lost_weather
 from wayline.plans.stream_jobs import landed, table_source
-from wayline.schemas import FEEDS
+from wayline.plans.weather_jobs import code_dimension, hourly_readings
+from wayline.schemas import FEED_SCHEMAS, FEEDS
 from wayline.sources.tables import read_table
 from wayline.streaming.ingest import IngestLayout, run_feed_ingest
 
@@ -75,3 +79,36 @@ def erase_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = reduce(DataFrame.unionAll, [landed(spark, folder, feed).select("deviceId").distinct() for feed, folder in folders.items()])
     known = read_table(spark, data_dir, "devices").select(F.col("device_id").alias("deviceId"))
     return erase_from_feeds(spark, layout, seen.join(known, "deviceId", "left_anti").checkpoint())
+
+
+def restored_records(lost: DataFrame) -> DataFrame:
+    """Restored weather as rows of the landed weather feed, with ids that stay the same."""
+    fields = {
+        "id": stable_uuid(F.lit("restored weather"), "device_id", F.unix_micros("event_ts")), "deviceId": F.col("device_id"),
+        "location": F.to_json(pack_location("lat", "lon")), "timestamp": F.col("event_ts"),
+        "temperature": F.col("temperature"), "precipitation": F.col("precipitation"), "windSpeed": F.col("wind_speed"),
+        "windDirection": F.col("wind_direction"), "humidity": F.col("humidity"), "weatherType": F.col("weather_type"),
+        "airQualityIndex": F.lit(None).cast("double"),
+    }
+    return lost.filter("restored").select(*[fields[c].alias(c) for c in FEED_SCHEMAS["weather_data"].fieldNames()])
+
+
+def backfill_weather(spark: SparkSession, layout: IngestLayout, hourly: DataFrame, codes: DataFrame) -> DataFrame:
+    """Append restored records to the landed weather feed; returns every position that lacked one.
+
+    A position with a record, restored or not, isn't restored again, so a rerun appends only
+    what has been lost since.
+    """
+    vehicle, weather = (landed(spark, layout.output(f), f) for f in ("vehicle_data", "weather_data"))
+    lost = lost_weather(vehicle, weather, hourly, codes).checkpoint()
+    records = restored_records(lost)
+    if not records.isEmpty():
+        layout.files(spark, "weather_data").replace((), records)
+    return lost
+
+
+def weather_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the vehicle and weather feeds and restore the weather records that were lost."""
+    layout = IngestLayout.fresh(spark, "weather_feed_backfill")
+    run_feed_ingest(spark, table_source(data_dir), layout, feeds=("vehicle_data", "weather_data"))
+    return backfill_weather(spark, layout, hourly_readings(spark, data_dir), code_dimension(spark, data_dir))
