@@ -1,33 +1,42 @@
 """Removal of lines that were said before, by an exact set-similarity join.
 
-A line is the set of its distinct lower-case words. Words are ordered by rarity: longer
-words first, as they are rarer in any language, but the most frequent of them last. So two
-lines with a Jaccard similarity of at least ``threshold`` share two of their first few
-words (one, if they have only one), and few other lines do. Only these prefixes are
-shuffled. Each line first meets the earliest line of each of its prefix words; only lines which that does not decide meet the other earlier lines,
-so that many variants of one line are not compared in pairs. Length and position bounds
-come before the exact comparison.
+A line is the set of its distinct lower-case words, ordered by rarity in the whole corpus. Two
+lines with a Jaccard similarity of at least ``threshold`` share one of their first few words,
+and few other lines do. Only these prefixes are shuffled. Candidates must pass bounds on
+lengths, on the places of the shared word, and on how much the two sets differ, which a
+64-bit sketch of each line shows. The few pairs left are compared word for word.
+
+Each line first meets the earliest line of each of its prefix words. Only lines which that
+does not decide meet the other earlier lines, so that many variants of one line are not
+compared in pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.llm.id_filter import possible_matches
+from wayline.llm.steps import Steps
 
-COMMON_WORDS = 1000
-LONG_WORD = 5
+CELLS = 1 << 17
 WHITE_SPACE = "\t\n\x0b\f\r"
 
 
-def line_words(line: Column) -> Column:
-    """Distinct lower-case words of a line, split at white space.
+def _words(text: Column) -> Column:
+    """Lower-case words of a text, split at white space, with empty ones among them."""
+    spaced = F.lower(text)
+    for c in WHITE_SPACE:
+        # Unlike a translation or a pattern, this costs next to nothing where there is none.
+        spaced = F.replace(spaced, F.lit(c), F.lit(" "))
+    return F.split(spaced, " ")
 
-    Splitting at a plain space takes a fraction of the time of a regular expression.
-    """
-    spaced = F.translate(F.lower(line), WHITE_SPACE, " " * len(WHITE_SPACE))
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+
+def line_words(line: Column) -> Column:
+    """64-bit hashes of a line's distinct words."""
+    return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -36,56 +45,52 @@ def _lines(documents: DataFrame) -> DataFrame:
     return parts.filter(F.col("line").rlike(r"\S"))
 
 
-def common_words(documents: DataFrame, count: int = COMMON_WORDS) -> list[str]:
-    """The most frequent long words, rarest first. They only set the order in which words
-    are compared, so estimates from one sketch over all texts do."""
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w) >= LONG_WORD)
-    top = documents.select(F.explode(words).alias("word")).agg(
-        F.expr(f"approx_top_k(word, {count}, {100 * count})").alias("top")
-    ).first().top
-    return [t.item for t in reversed(top or [])]
+def word_levels(documents: DataFrame, cells: int = CELLS) -> Column:
+    """An array that gives each cell of words a number from 0 to 126, higher for frequent words.
 
+    All words of all documents are counted, by cells of their hashes, so that the counts fit
+    into every task. Words that share a cell share its level, which is as good an order.
+    """
+    cell = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w).bitwiseAND(cells - 1).cast("int"))
+    counts = documents.select(F.explode(cell).alias("cell")).groupBy("cell").count()
+    levels = [0] * cells
+    for row in counts.collect():
+        levels[row.cell] = min(126, int(4 * math.log2(row["count"])))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
 
-def _rank(word: Column, common: list[str]) -> Column:
-    """A number that stands for the word and is smaller for a rarer one: the length counts
-    within a class of frequency. Short words are in the most frequent class."""
-    length = F.least(F.length(word), F.lit(31))
-    frequency = F.lit(0)
-    for level, words in enumerate((common[: -len(common) // 8], common[-len(common) // 8 : -len(common) // 64], common[-len(common) // 64 :]), 1):
-        if words:
-            frequency = F.when(word.isin(words), level).otherwise(frequency)
-    order = F.when(length < LONG_WORD, 3).otherwise(frequency) * 32 + 31 - length
-    return F.shiftleft(order.cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
 
+def _prefix_rows(documents: DataFrame, levels: Column, threshold: float) -> DataFrame:
+    """One row per line and prefix word: the line, its size and sketch, the word and its rank."""
+    rank = lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(CELLS - 1).cast("int")).cast("long"), 56) + F.shiftrightunsigned(h, 8)
+    sized = _lines(documents).select("id", "pos", F.xxhash64("line").alias("same"), F.sort_array(F.transform(line_words(F.col("line")), rank)).alias("words"))
+    # Each word flips one bit, so two sketches differ in no more bits than the sets in words.
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
+    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    sized = sized.withColumn("size", F.size("words")).withColumn("sketch", sketch)
+    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    return sized.select("id", "pos", "same", "size", "sketch", F.posexplode(F.slice("words", F.lit(1), length)).alias("rank", "word"))
 
-def _prefix_rows(lines: DataFrame, common: list[str], threshold: float) -> DataFrame:
-    """One row per line and prefix word: its hash, the line, its size and the word's rank."""
-    ordered = F.array_sort(F.transform("words", lambda w: _rank(w, common)))
-    sized = lines.select("id", "pos", F.xxhash64("line").alias("same"), line_words(F.col("line")).alias("words"))
-    sized = sized.withColumn("size", F.size("words"))
-    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 2
-    return sized.select("id", "pos", "same", "size", F.posexplode(F.slice(ordered, F.lit(1), length)).alias("rank", "word"))
 
+def _with_neighbours(rows: DataFrame, threshold: float) -> DataFrame:
+    """Rows whose word also stands in the prefix of a line of suitable size."""
+    by_size, size = Window.partitionBy("word").orderBy("size"), F.col("size")
+    # A longer line must still be able to share enough words from this one on.
+    longest = F.least(size / threshold, (size - F.col("rank")) * ((1 + threshold) / threshold) - size) + 1e-9
+    near = (F.lag("size").over(by_size) >= size * threshold - 1e-9) | (F.lead("size").over(by_size) <= longest)
+    return rows.repartition("word").withColumn("near", near).filter("near").drop("near")
 
-def _candidates(rows: DataFrame, threshold: float, every_word: bool) -> DataFrame:
-    """Pairs of lines that pass the length and position bounds with two shared words.
 
-    ``rows`` has the fields of both lines, one row per shared word. If it has ``every_word``
-    that two prefixes share, their number bounds the similarity more closely.
-    """
-    size_a, size_b = F.col("a_size"), F.col("b_size")
-    needed = (size_a + size_b) * (threshold / (1 + threshold)) - 1e-9
-    # The second shared word may stand one place further on than the first.
-    left = F.least(size_a - F.col("a_rank"), size_b - F.col("b_rank")) + 1
-    fits = (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (left >= needed)
-    keys = ["a_id", "a_pos", "b_id", "b_pos"]
-    pairs = rows.filter(fits).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.least(size_a, size_b)).alias("size"), F.max(needed).alias("needed"), F.min(left).alias("left")
-    ).filter("n > 1 or size = 1")
-    if every_word:
-        # ``n`` words match up to the last one found; ``left - 2`` more at most do after it.
-        pairs = pairs.filter("n + left - 2 >= needed")
-    return pairs.select(*keys).checkpoint()
+LINE = ("id", "pos", "size", "rank", "sketch")
+
+
+def _may_match(threshold: float) -> Column:
+    """Whether line ``a`` comes before ``b`` and passes the bounds for their first shared word."""
+    later = F.expr("b_id > a_id or b_id = a_id and b_pos > a_pos")
+    a, b = F.col("a_size"), F.col("b_size")
+    lengths = F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9
+    places = F.least(a - F.col("a_rank"), b - F.col("b_rank")) >= (a + b) * (threshold / (1 + threshold)) - 1e-9
+    differing = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
+    return later & lengths & places & (differing <= (a + b) * ((1 - threshold) / (1 + threshold)) + 1e-9)
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
@@ -95,7 +100,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFr
     texts = possible_matches(documents, places).join(places, "id")
     sets = texts.withColumn("lines", F.split("text", "\n")).select(
         "id", F.explode(F.transform("places", lambda p: F.struct(p.alias("pos"), F.element_at("lines", p + 1).alias("line")))).alias("l")
-    ).select("id", "l.pos", F.transform(line_words(F.col("l.line")), lambda w: F.hash(w)).alias("words"))
+    ).select("id", "l.pos", line_words(F.col("l.line")).alias("words"))
     early, late = (sets.toDF(f"{side}_id", f"{side}_pos", side) for side in "ab")
     common = F.size(F.array_intersect("a", "b"))
     close = common >= (F.size("a") + F.size("b") - common) * threshold - 1e-9
@@ -105,25 +110,20 @@ def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFr
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """First occurrences (``id, pos``) of lines that resemble an earlier, other line."""
-    rows = _prefix_rows(_lines(documents), common_words(documents), threshold)
+    steps, keys = Steps(documents.sparkSession, "repeated_lines"), ["a_id", "a_pos", "b_id", "b_pos"]
+    shared = steps.keep(_with_neighbours(_prefix_rows(documents, word_levels(documents), threshold), threshold))
     # Equal lines meet in the task of their words; the first one stands for them.
-    distinct = rows.repartition("word").groupBy("word", "same").agg(
-        F.min(F.struct("id", "pos", "size", "rank")).alias("b")
-    ).select("word", "b.*")
-    by_size, by_place = Window.partitionBy("word").orderBy("size"), Window.partitionBy("word").orderBy("id", "pos")
-    near = (F.lag("size").over(by_size) >= F.col("size") * threshold - 1e-9) | (
-        F.lead("size").over(by_size) * threshold - 1e-9 <= F.col("size")
-    )
-    first = [F.first(c).over(by_place).alias(f"a_{c}") for c in ("id", "pos", "size", "rank")]
-    shared = distinct.withColumn("near", near).filter("near").select(
-        "word", *[F.col(c).alias(f"b_{c}") for c in ("id", "pos", "size", "rank")], *first
-    ).checkpoint()
-    later = "(b_id > a_id or b_id = a_id and b_pos > a_pos)"
-    decided = _similar(_candidates(shared.filter(later), threshold, False), documents, threshold).checkpoint()
-    lines = shared.select("word", "b_id", "b_pos", "b_size", "b_rank")
-    open_ = lines.join(decided.toDF("b_id", "b_pos"), ["b_id", "b_pos"], "left_anti")
-    pairs = lines.toDF("word", "a_id", "a_pos", "a_size", "a_rank").join(open_, "word").filter(later)
-    return decided.unionAll(_similar(_candidates(pairs, threshold, True), documents, threshold))
+    distinct = shared.repartition("word").groupBy("word", "same").agg(F.min(F.struct(*LINE)).alias("b")).select("word", "b.*")
+    earliest = Window.partitionBy("word").orderBy("id", "pos")
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in LINE]
+    met = steps.keep(distinct.select("word", *side("b"), *[F.first(c).over(earliest).alias(f"a_{c}") for c in LINE]))
+    pairs = steps.keep(met.filter(_may_match(threshold)).select(*keys).distinct())
+    decided = steps.keep(_similar(pairs, documents, threshold))
+    late = met.select("word", *[f"b_{c}" for c in LINE])
+    early = late.toDF("word", *[f"a_{c}" for c in LINE])
+    undecided = late.join(decided.toDF("b_id", "b_pos"), ["b_id", "b_pos"], "left_anti")
+    pairs = steps.keep(early.join(undecided, "word").filter(_may_match(threshold)).select(*keys).distinct())
+    return steps.keep(decided.unionAll(_similar(pairs, documents, threshold)))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
