@@ -71,16 +71,25 @@ def _prefix_rows(documents: DataFrame, levels: Column, threshold: float) -> Data
     return sized.select("id", "pos", "same", "size", "sketch", F.posexplode(F.slice("words", F.lit(1), length)).alias("rank", "word"))
 
 
-def _with_neighbours(rows: DataFrame, threshold: float) -> DataFrame:
-    """Rows whose word also stands in the prefix of a line of suitable size."""
-    by_size, size = Window.partitionBy("word").orderBy("size"), F.col("size")
-    # A longer line must still be able to share enough words from this one on.
-    longest = F.least(size / threshold, (size - F.col("rank")) * ((1 + threshold) / threshold) - size) + 1e-9
-    near = (F.lag("size").over(by_size) >= size * threshold - 1e-9) | (F.lead("size").over(by_size) <= longest)
-    return rows.repartition("word").withColumn("near", near).filter("near").drop("near")
+LINE = ("id", "pos", "size", "rank", "sketch")
 
 
-LINE = ("id", "pos", "size", "rank", "sketch")
+def _lines_by_word(rows: DataFrame, threshold: float) -> DataFrame:
+    """Each line ``b`` with the earliest line ``a`` that has the same prefix word.
+
+    Equal lines count as one, the first. Lines without another one of suitable size are left
+    out. All this happens in the task of the word, after one shuffle.
+    """
+    order, size = Window.partitionBy("word").orderBy("size", "same", "id", "pos"), F.col("size")
+    # A longer line must still be able to share enough words from this one on.
+    longest = F.least(size / threshold, (size - F.col("rank")) * ((1 + threshold) / threshold) - size) + 1e-9
+    near = (F.lag("size").over(order) >= size * threshold - 1e-9) | (F.lead("size").over(order) <= longest)
+    copy = F.coalesce(F.lag("same").over(order) == F.col("same"), F.lit(False))
+    distinct = rows.repartition("word").withColumn("near", near & ~copy).filter("near")
+    earliest = Window.partitionBy("word").orderBy("id", "pos")
+    return distinct.select(
+        "word", *[F.col(c).alias(f"b_{c}") for c in LINE], *[F.first(c).over(earliest).alias(f"a_{c}") for c in LINE]
+    )
 
 
 def _may_match(threshold: float) -> Column:
@@ -111,12 +120,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFr
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """First occurrences (``id, pos``) of lines that resemble an earlier, other line."""
     steps, keys = Steps(documents.sparkSession, "repeated_lines"), ["a_id", "a_pos", "b_id", "b_pos"]
-    shared = steps.keep(_with_neighbours(_prefix_rows(documents, word_levels(documents), threshold), threshold))
-    # Equal lines meet in the task of their words; the first one stands for them.
-    distinct = shared.repartition("word").groupBy("word", "same").agg(F.min(F.struct(*LINE)).alias("b")).select("word", "b.*")
-    earliest = Window.partitionBy("word").orderBy("id", "pos")
-    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in LINE]
-    met = steps.keep(distinct.select("word", *side("b"), *[F.first(c).over(earliest).alias(f"a_{c}") for c in LINE]))
+    met = steps.keep(_lines_by_word(_prefix_rows(documents, word_levels(documents), threshold), threshold))
     pairs = steps.keep(met.filter(_may_match(threshold)).select(*keys).distinct())
     decided = steps.keep(_similar(pairs, documents, threshold))
     late = met.select("word", *[f"b_{c}" for c in LINE])
