@@ -9,11 +9,16 @@ lengths, on the places of the shared word, and on how much the two sets differ,
 Each line first meets the earliest line of each of its prefix words. Only lines which that
 does not decide meet the other earlier lines, so that many variants of one line are not
 compared in pairs.
+
+The prefixes of all lines are written once. Their words are then shuffled a slice at a time,
+so that the rows on their way take up a fraction of the room.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +27,7 @@ from wayline.llm.id_filter import possible_matches
 from wayline.llm.steps import Steps
 
 CELLS = 1 << 17
+SLICES = 4
 WHITE_SPACE = "\t\n\x0b\f\r"
 
 
@@ -59,8 +65,8 @@ def word_levels(documents: DataFrame, cells: int = CELLS) -> Column:
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
 
 
-def _prefix_rows(documents: DataFrame, levels: Column, threshold: float) -> DataFrame:
-    """One row per line and prefix word: the line, its size and sketch, the word and its rank."""
+def _line_prefixes(documents: DataFrame, levels: Column, threshold: float) -> DataFrame:
+    """One row per line: its hash, number of words, sketch, and rarest words in order."""
     rank = lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(CELLS - 1).cast("int")).cast("long"), 56) + F.shiftrightunsigned(h, 8)
     sized = _lines(documents).select("id", "pos", F.xxhash64("line").alias("same"), F.sort_array(F.transform(line_words(F.col("line")), rank)).alias("words"))
     # Each word flips one bit, so two sketches differ in no more bits than the sets in words.
@@ -68,28 +74,30 @@ def _prefix_rows(documents: DataFrame, levels: Column, threshold: float) -> Data
     sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
     sized = sized.withColumn("size", F.size("words")).withColumn("sketch", sketch)
     length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
-    return sized.select("id", "pos", "same", "size", "sketch", F.posexplode(F.slice("words", F.lit(1), length)).alias("rank", "word"))
+    return sized.withColumn("words", F.slice("words", F.lit(1), length))
 
 
 LINE = ("id", "pos", "size", "rank", "sketch")
 
 
-def _lines_by_word(rows: DataFrame, threshold: float) -> DataFrame:
-    """Each line ``b`` with the earliest line ``a`` that has the same prefix word.
+def _lines_by_word(lines: DataFrame, part: int, threshold: float) -> DataFrame:
+    """The lines of each prefix word of one slice of words, brought together by word.
 
     Equal lines count as one, the first. Lines without another one of suitable size are left
     out. All this happens in the task of the word, after one shuffle.
     """
+    kept = [c for c in lines.columns if c != "words"]
+    rows = lines.select(*kept, F.posexplode("words").alias("rank", "word")).filter(F.pmod("word", F.lit(SLICES)) == part)
     order, size = Window.partitionBy("word").orderBy("size", "same", "id", "pos"), F.col("size")
     # A longer line must still be able to share enough words from this one on.
     longest = F.least(size / threshold, (size - F.col("rank")) * ((1 + threshold) / threshold) - size) + 1e-9
     near = (F.lag("size").over(order) >= size * threshold - 1e-9) | (F.lead("size").over(order) <= longest)
     copy = F.coalesce(F.lag("same").over(order) == F.col("same"), F.lit(False))
-    distinct = rows.repartition("word").withColumn("near", near & ~copy).filter("near")
-    earliest = Window.partitionBy("word").orderBy("id", "pos")
-    return distinct.select(
-        "word", *[F.col(c).alias(f"b_{c}") for c in LINE], *[F.first(c).over(earliest).alias(f"a_{c}") for c in LINE]
-    )
+    return rows.repartition("word").withColumn("near", near & ~copy).filter("near")
+
+
+def _side(lines: DataFrame, side: str) -> DataFrame:
+    return lines.select("word", *[F.col(c).alias(f"{side}_{c}") for c in LINE])
 
 
 def _may_match(threshold: float) -> Column:
@@ -120,14 +128,24 @@ def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFr
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """First occurrences (``id, pos``) of lines that resemble an earlier, other line."""
     steps, keys = Steps(documents.sparkSession, "repeated_lines"), ["a_id", "a_pos", "b_id", "b_pos"]
-    met = steps.keep(_lines_by_word(_prefix_rows(documents, word_levels(documents), threshold), threshold))
-    pairs = steps.keep(met.filter(_may_match(threshold)).select(*keys).distinct())
-    decided = steps.keep(_similar(pairs, documents, threshold))
-    late = met.select("word", *[f"b_{c}" for c in LINE])
-    early = late.toDF("word", *[f"a_{c}" for c in LINE])
-    undecided = late.join(decided.toDF("b_id", "b_pos"), ["b_id", "b_pos"], "left_anti")
-    pairs = steps.keep(early.join(undecided, "word").filter(_may_match(threshold)).select(*keys).distinct())
-    return steps.keep(decided.unionAll(_similar(pairs, documents, threshold)))
+
+    def candidates(pairs: Callable[[int], DataFrame]) -> DataFrame:
+        found = [steps.keep(pairs(part).filter(_may_match(threshold)).select(*keys).distinct()) for part in range(SLICES)]
+        return reduce(DataFrame.unionAll, found).distinct()
+
+    def with_earliest(part: int) -> DataFrame:
+        earliest = Window.partitionBy("word").orderBy("id", "pos")
+        first = [F.first(c).over(earliest).alias(f"a_{c}") for c in LINE]
+        return _lines_by_word(lines, part, threshold).select("word", *[F.col(c).alias(f"b_{c}") for c in LINE], *first)
+
+    def with_others(part: int) -> DataFrame:
+        met = _lines_by_word(judged, part, threshold)
+        return _side(met, "a").join(_side(met.filter("not decided"), "b"), "word")
+
+    lines = steps.keep(_line_prefixes(documents, word_levels(documents), threshold))
+    decided = steps.keep(_similar(steps.keep(candidates(with_earliest)), documents, threshold))
+    judged = steps.keep(lines.join(decided.withColumn("found", F.lit(True)), ["id", "pos"], "left").withColumn("decided", F.col("found").isNotNull()).drop("found"))
+    return steps.keep(decided.unionAll(_similar(steps.keep(candidates(with_others)), documents, threshold)))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
