@@ -4,7 +4,7 @@ A line is the set of its distinct lower-case words, ordered by rarity in the who
 lines with a Jaccard similarity of at least ``threshold`` share one of their first few words,
 and few other lines do. Only these prefixes are shuffled. Candidates must pass bounds on
 lengths, on the places of the shared word, and on how much the two sets differ, which a
-64-bit sketch of each line shows. The few pairs left are compared word for word.
+128-bit sketch of each line shows. The few pairs left are compared word for word.
 
 Each line first meets the earliest line of each of its prefix words. Only lines which that
 does not decide meet the other earlier lines, so that many variants of one line are not
@@ -70,14 +70,14 @@ def _line_prefixes(documents: DataFrame, levels: Column, threshold: float) -> Da
     rank = lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(CELLS - 1).cast("int")).cast("long"), 56) + F.shiftrightunsigned(h, 8)
     sized = _lines(documents).select("id", "pos", F.xxhash64("line").alias("same"), F.sort_array(F.transform(line_words(F.col("line")), rank)).alias("words"))
     # Each word flips one bit, so two sketches differ in no more bits than the sets in words.
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
-    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
-    sized = sized.withColumn("size", F.size("words")).withColumn("sketch", sketch)
+    bit = lambda w, half: F.when(w.bitwiseAND(64) == 64 * half, F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))).otherwise(0)
+    sketch = lambda half: F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w, half)))
+    sized = sized.withColumn("size", F.size("words")).withColumn("sketch", sketch(0)).withColumn("sketch2", sketch(1))
     length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
     return sized.withColumn("words", F.slice("words", F.lit(1), length))
 
 
-LINE = ("id", "pos", "size", "rank", "sketch")
+LINE = ("id", "pos", "size", "rank", "sketch", "sketch2")
 
 
 def _lines_by_word(lines: DataFrame, part: int, threshold: float) -> DataFrame:
@@ -106,7 +106,7 @@ def _may_match(threshold: float) -> Column:
     a, b = F.col("a_size"), F.col("b_size")
     lengths = F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9
     places = F.least(a - F.col("a_rank"), b - F.col("b_rank")) >= (a + b) * (threshold / (1 + threshold)) - 1e-9
-    differing = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
+    differing = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("sketch", "sketch2"))
     return later & lengths & places & (differing <= (a + b) * ((1 - threshold) / (1 + threshold)) + 1e-9)
 
 
