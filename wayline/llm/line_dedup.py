@@ -6,9 +6,9 @@ and few other lines do. Only these prefixes are shuffled. Candidates must pass b
 lengths, on the places of the shared word, and on how much the two sets differ, which a
 128-bit sketch of each line shows. The few pairs left are compared word for word.
 
-Each line first meets the earliest line of each of its prefix words. Only lines which that
-does not decide meet the other earlier lines, so that many variants of one line are not
-compared in pairs.
+Equal lines count as one. Each line first meets the earliest line of a few of its prefix
+words. Only lines which that does not decide meet all others with a common prefix word, so
+that many variants of one line are not compared in pairs.
 
 The prefixes of all lines are written once. Their words are then shuffled a slice at a time,
 so that the rows on their way take up a fraction of the room.
@@ -17,7 +17,6 @@ so that the rows on their way take up a fraction of the room.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +26,8 @@ from wayline.llm.id_filter import possible_matches
 from wayline.llm.steps import Steps
 
 CELLS = 1 << 17
-SLICES = 4
+SLICES = 3
+FEW_WORDS = 3
 WHITE_SPACE = "\t\n\x0b\f\r"
 
 
@@ -57,47 +57,49 @@ def word_levels(documents: DataFrame, cells: int = CELLS) -> Column:
     All words of all documents are counted, by cells of their hashes, so that the counts fit
     into every task. Words that share a cell share its level, which is as good an order.
     """
-    cell = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w).bitwiseAND(cells - 1).cast("int"))
-    counts = documents.select(F.explode(cell).alias("cell")).groupBy("cell").count()
+    every = documents.select(F.explode(_words(F.col("text"))).alias("word"))
+    counts = every.groupBy(F.xxhash64("word").bitwiseAND(cells - 1).cast("int").alias("cell")).count()
     levels = [0] * cells
     for row in counts.collect():
         levels[row.cell] = min(126, int(4 * math.log2(row["count"])))
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
 
 
-def _line_prefixes(documents: DataFrame, levels: Column, threshold: float) -> DataFrame:
-    """One row per line: its hash, number of words, sketch, and rarest words in order."""
+def _distinct_lines(documents: DataFrame, levels: Column, threshold: float) -> DataFrame:
+    """The first of equal lines: ``id, pos``, number of words, sketches, rarest words in order."""
     rank = lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(CELLS - 1).cast("int")).cast("long"), 56) + F.shiftrightunsigned(h, 8)
-    sized = _lines(documents).select("id", "pos", F.xxhash64("line").alias("same"), F.sort_array(F.transform(line_words(F.col("line")), rank)).alias("words"))
-    # Each word flips one bit, so two sketches differ in no more bits than the sets in words.
-    bit = lambda w, half: F.when(w.bitwiseAND(64) == 64 * half, F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))).otherwise(0)
-    sketch = lambda half: F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w, half)))
-    sized = sized.withColumn("size", F.size("words")).withColumn("sketch", sketch(0)).withColumn("sketch2", sketch(1))
-    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
-    return sized.withColumn("words", F.slice("words", F.lit(1), length))
+    lines = _lines(documents).select("id", "pos", F.xxhash64("line").alias("same"), F.sort_array(F.transform(line_words(F.col("line")), rank)).alias("words"))
+    # Each word flips one bit of the first sketch, and half of the words flip it in the second
+    # as well. So lines differ in at least as many words as in bits of either half.
+    flip = lambda value: lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", value(w), w.bitwiseAND(63).cast("int")))
+    sketch = lambda value: F.aggregate("words", F.lit(0).cast("long"), flip(value))
+    one, other = F.lit(1).cast("long"), lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(1)
+    size = F.size("words")
+    length = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
+    first = F.min(F.struct("id", "pos", size.alias("size"), F.slice("words", F.lit(1), length).alias("words"))).alias("first")
+    sketched = lines.withColumn("sketch", sketch(lambda _: one)).withColumn("sketch2", sketch(other))
+    return sketched.groupBy("same", "sketch", "sketch2").agg(first).select("first.*", "sketch", "sketch2")
 
 
 LINE = ("id", "pos", "size", "rank", "sketch", "sketch2")
 
 
-def _lines_by_word(lines: DataFrame, part: int, threshold: float) -> DataFrame:
-    """The lines of each prefix word of one slice of words, brought together by word.
-
-    Equal lines count as one, the first. Lines without another one of suitable size are left
-    out. All this happens in the task of the word, after one shuffle.
-    """
+def _side(lines: DataFrame, side: str, part: int) -> DataFrame:
+    """One row per line and prefix word of one slice of words, its columns named for a side."""
     kept = [c for c in lines.columns if c != "words"]
     rows = lines.select(*kept, F.posexplode("words").alias("rank", "word")).filter(F.pmod("word", F.lit(SLICES)) == part)
-    order, size = Window.partitionBy("word").orderBy("size", "same", "id", "pos"), F.col("size")
-    # A longer line must still be able to share enough words from this one on.
-    longest = F.least(size / threshold, (size - F.col("rank")) * ((1 + threshold) / threshold) - size) + 1e-9
-    near = (F.lag("size").over(order) >= size * threshold - 1e-9) | (F.lead("size").over(order) <= longest)
-    copy = F.coalesce(F.lag("same").over(order) == F.col("same"), F.lit(False))
-    return rows.repartition("word").withColumn("near", near & ~copy).filter("near")
+    return rows.select("word", *[F.col(c).alias(f"{side}_{c}") for c in LINE])
+
 
+def _with_earliest(lines: DataFrame) -> DataFrame:
+    """Each line with the earliest one that shares one of a few of its prefix words.
 
-def _side(lines: DataFrame, side: str) -> DataFrame:
-    return lines.select("word", *[F.col(c).alias(f"{side}_{c}") for c in LINE])
+    The words are picked by their hashes, so that alike lines mostly pick the same ones.
+    """
+    choice = F.transform("words", lambda w, rank: F.struct(w.bitwiseAND((1 << 48) - 1).alias("turn"), rank.alias("rank"), w.alias("word")))
+    rows = lines.withColumn("w", F.explode(F.slice(F.sort_array(choice), 1, FEW_WORDS))).select("*", "w.rank", "w.word")
+    earliest = Window.partitionBy("word").orderBy("id", "pos")
+    return rows.select(*[F.col(c).alias(f"b_{c}") for c in LINE], *[F.first(c).over(earliest).alias(f"a_{c}") for c in LINE])
 
 
 def _may_match(threshold: float) -> Column:
@@ -106,7 +108,8 @@ def _may_match(threshold: float) -> Column:
     a, b = F.col("a_size"), F.col("b_size")
     lengths = F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9
     places = F.least(a - F.col("a_rank"), b - F.col("b_rank")) >= (a + b) * (threshold / (1 + threshold)) - 1e-9
-    differing = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("sketch", "sketch2"))
+    changed, second = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("sketch", "sketch2"))
+    differing = F.bit_count(second) + F.bit_count(changed.bitwiseXOR(second))
     return later & lengths & places & (differing <= (a + b) * ((1 - threshold) / (1 + threshold)) + 1e-9)
 
 
@@ -127,25 +130,16 @@ def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFr
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """First occurrences (``id, pos``) of lines that resemble an earlier, other line."""
-    steps, keys = Steps(documents.sparkSession, "repeated_lines"), ["a_id", "a_pos", "b_id", "b_pos"]
-
-    def candidates(pairs: Callable[[int], DataFrame]) -> DataFrame:
-        found = [steps.keep(pairs(part).filter(_may_match(threshold)).select(*keys).distinct()) for part in range(SLICES)]
-        return reduce(DataFrame.unionAll, found).distinct()
-
-    def with_earliest(part: int) -> DataFrame:
-        earliest = Window.partitionBy("word").orderBy("id", "pos")
-        first = [F.first(c).over(earliest).alias(f"a_{c}") for c in LINE]
-        return _lines_by_word(lines, part, threshold).select("word", *[F.col(c).alias(f"b_{c}") for c in LINE], *first)
+    steps = Steps(documents.sparkSession, "repeated_lines")
 
-    def with_others(part: int) -> DataFrame:
-        met = _lines_by_word(judged, part, threshold)
-        return _side(met, "a").join(_side(met.filter("not decided"), "b"), "word")
+    def candidates(pairs: DataFrame) -> DataFrame:
+        return steps.keep(pairs.filter(_may_match(threshold)).select("a_id", "a_pos", "b_id", "b_pos").distinct())
 
-    lines = steps.keep(_line_prefixes(documents, word_levels(documents), threshold))
-    decided = steps.keep(_similar(steps.keep(candidates(with_earliest)), documents, threshold))
-    judged = steps.keep(lines.join(decided.withColumn("found", F.lit(True)), ["id", "pos"], "left").withColumn("decided", F.col("found").isNotNull()).drop("found"))
-    return steps.keep(decided.unionAll(_similar(steps.keep(candidates(with_others)), documents, threshold)))
+    lines = steps.keep(_distinct_lines(documents, word_levels(documents), threshold))
+    decided = steps.keep(_similar(candidates(_with_earliest(lines)), documents, threshold))
+    undecided = steps.keep(lines.join(decided, ["id", "pos"], "left_anti"))
+    pairs = [candidates(_side(lines, "a", part).join(_side(undecided, "b", part), "word")) for part in range(SLICES)]
+    return steps.keep(decided.unionAll(_similar(reduce(DataFrame.unionAll, pairs).distinct(), documents, threshold)))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
