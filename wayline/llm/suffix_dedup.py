@@ -28,6 +28,7 @@ BUCKET_SEGMENTS = 30_000
 _BASE = np.uint64(0xD1342543DE82EF95)
 _BASE_INVERSE = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 _LONGEST_RUN = 255
+_LAST = (1 << 63) - 1
 
 
 def _sliding_min(h: np.ndarray, width: int) -> np.ndarray:
@@ -54,8 +55,7 @@ def _recurring(seeds: np.ndarray, key: np.ndarray, at: np.ndarray, size: np.ndar
 def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     seed = min(SEED_BYTES, length)
     for batch in batches:
-        ids = batch.column(0).to_numpy()
-        for first, data, offsets in chunks(batch.column(1)):
+        for first, data, offsets in chunks(batch.column(2)):
             n = len(data) - length + 1
             if n <= 0:
                 continue
@@ -76,15 +76,17 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             at, size = np.repeat(at, pieces) + part * _LONGEST_RUN, np.repeat(size, pieces) - part * _LONGEST_RUN
             size = np.minimum(size, _LONGEST_RUN)
             digest = mix((sums[at + size + length - 1] - sums[at]) * inverse[at] + size.astype(np.uint64))
+            document = pa.array(first + row[at])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(key[at].view(np.int64)),
                     pa.array(digest.view(np.int64)),
-                    pa.array(ids[first + row[at]]),
+                    batch.column(0).take(document),
+                    batch.column(1).take(document),
                     pa.array((at - offsets[row[at]]) * 256 + size),
                     pa.array(_recurring(seeds, key, at, size)),
                 ],
-                ["key", "digest", "id", "place", "recurs"],
+                ["key", "digest", "id", "twin", "place", "recurs"],
             )
 
 
@@ -93,19 +95,22 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     for batch in batches:
         out: list[tuple] = []
         for i in range(batch.num_rows):
-            text, doc = batch.column("text")[i].as_py().encode(), batch.column("id")[i].as_py()
+            text, doc, twin = (batch.column(c)[i].as_py() for c in ("text", "id", "twin"))
+            text = text.encode()
             for s in batch.column("parts")[i].as_py():
                 start, size = divmod(s["place"], 256)
-                out.append((s["bucket"], doc, start, text[start : start + size + length - 1]))
-        bucket, doc, start, part = zip(*out) if out else ((),) * 4
+                out.append((s["bucket"], doc, twin, start, text[start : start + size + length - 1]))
+        *numbers, part = zip(*out) if out else ((),) * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(bucket, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(part, pa.binary())],
-            ["bucket", "id", "start", "part"],
+            [*(pa.array(n, pa.int64()) for n in numbers), pa.array(part, pa.binary())], ["bucket", "id", "twin", "start", "part"]
         )
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window of the given parts."""
+    """Two hashes and the place of every window of the given parts.
+
+    So many windows meet in one shuffle that a single 64-bit hash would not tell all apart.
+    """
     for batch in batches:
         parts = batch.column("part").cast(pa.large_binary())
         if not len(parts):
@@ -113,16 +118,18 @@ def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
         data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
         row = np.repeat(np.arange(len(parts)), np.diff(offsets))
         at = np.flatnonzero(offsets[row + 1] - np.arange(len(data)) >= length)
-        h = mix((sums[at + length] - sums[at]) * powers(_BASE_INVERSE, len(data) + 1)[at])
+        hashes = []
+        for values in (data.astype(np.uint64) + np.uint64(1), mix(data.astype(np.uint64) + np.uint64(1))):
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(values * powers(_BASE, len(data)), out=sums[1:])
+            h = mix((sums[at + length] - sums[at]) * powers(_BASE_INVERSE, len(data) + 1)[at])
+            hashes.append(pa.array(h.view(np.int64)))
         row = row[at]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(h.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array(batch.column("start").to_numpy()[row] + at - offsets[row])],
-            ["window", "id", "start"],
-        )
+        start = pa.array(batch.column("start").to_numpy()[row] + at - offsets[row])
+        documents = [batch.column(c).take(pa.array(row)) for c in ("id", "twin")]
+        yield pa.RecordBatch.from_arrays([*hashes, *documents, start], ["window", "check", "id", "twin", "start"])
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -195,7 +202,9 @@ def repeated_windows(text: np.ndarray, valid: np.ndarray, length: int) -> np.nda
 
 
 def _compare(table: pa.Table, length: int) -> pa.Table:
-    table = table.sort_by([("id", "ascending"), ("start", "ascending")])
+    place = ["id", "twin", "start"]
+    # A row that was given twice brings its parts twice.
+    table = table.group_by(place).aggregate([("part", "min")]).sort_by([(c, "ascending") for c in place]).rename_columns([*place, "part"])
     parts = table.column("part").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
     text = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
@@ -208,6 +217,7 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     shift = table.column("start").to_numpy()[row[opens]] - offsets[row[opens]]
     return pa.table({
         "id": table.column("id").to_numpy()[row[opens]],
+        "twin": table.column("twin").to_numpy()[row[opens]],
         "start": again[opens] + shift,
         "end": again[closes] + shift + length,
     })
@@ -219,49 +229,60 @@ def split_crowded(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return segments.join(crowded, "key", "left_anti"), segments.join(crowded, "key", "left_semi")
 
 
+def _numbered(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id, text`` with the order of documents: by ``id``, null last, then by ``twin``,
+    a hash of the text."""
+    doc_id = F.col(id_column).cast("long")
+    return documents.select(
+        doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(_LAST)).alias("id"), F.xxhash64(text_column).alias("twin"), F.col(text_column).alias("text")
+    )
+
+
 def repeated_ranges(
     documents: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Byte ranges ``id, start, end`` covered by strings of ``length`` bytes that also start
-    earlier: in a document with a smaller id, or before in the same document.
+    """Byte ranges ``id, twin, start, end`` covered by strings of ``length`` bytes that also
+    start earlier: in an earlier document, or before in the same one.
 
     Ranges of a document may overlap. Texts are UTF-8 bytes; null and short texts have no
-    range. Ids must be unique integers.
+    range. Documents come in the order of their ids, those with a null id last (as the largest
+    number), and different texts with one id in the order of ``twin``, a hash of the text.
+    Rows with equal ids and texts are one document, and never repetitions of each other.
     """
-    docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter(
-        F.octet_length("text") >= length
-    )
-    segments = docs.mapInArrow(lambda b: _segments(b, length), "key long, digest long, id long, place long, recurs boolean")
-    in_key = Window.partitionBy("key")
-    ordered = in_key.orderBy("digest", "id", "place")
+    docs = _numbered(documents, id_column, text_column).select("id", "twin", "text").filter(F.octet_length("text") >= length)
+    segments = docs.mapInArrow(lambda b: _segments(b, length), "key long, digest long, id long, twin long, place long, recurs boolean")
+    in_key, at = Window.partitionBy("key"), F.struct("id", "twin", "place")
+    equal = Window.partitionBy("key", "digest").orderBy("id", "twin", "place")
     marked = (
-        segments.withColumn("again", F.coalesce(F.lag("digest").over(ordered) == F.col("digest"), F.lit(False)))
+        segments.repartition("key")
+        .withColumn("again", F.first(at).over(equal) != at)
         .withColumn("differs", F.min("digest").over(in_key) != F.max("digest").over(in_key))
         .filter("again or differs or recurs")
-        .select("key", "id", "place", "again")
+        .select("key", "id", "twin", "place", "again")
         .checkpoint()
     )
     start = F.expr("place div 256")
-    whole = marked.filter("again").select("id", start.alias("start"), (start + F.expr("place % 256") + length - 1).alias("end"))
+    whole = marked.filter("again").select("id", "twin", start.alias("start"), (start + F.expr("place % 256") + length - 1).alias("end"))
     unsure = marked.filter("not again")
     buckets = unsure.count() // BUCKET_SEGMENTS + 1
 
     def cut(segments: DataFrame) -> DataFrame:
-        parts = segments.groupBy("id").agg(
-            F.collect_list(F.struct(F.pmod("key", F.lit(buckets)).alias("bucket"), "place")).alias("parts")
+        parts = segments.groupBy("id", "twin").agg(
+            F.collect_set(F.struct(F.pmod("key", F.lit(buckets)).alias("bucket"), "place")).alias("parts")
         )
-        return possible_matches(docs, segments).join(parts, "id").mapInArrow(
-            lambda b: _cut(b, length), "bucket long, id long, start long, part binary"
+        return possible_matches(docs, segments).join(parts, ["id", "twin"]).mapInArrow(
+            lambda b: _cut(b, length), "bucket long, id long, twin long, start long, part binary"
         )
 
     fitting, crowded = split_crowded(unsure)
-    partly = cut(fitting).groupBy("bucket").applyInArrow(lambda t: _compare(t, length), "id long, start long, end long")
+    partly = cut(fitting).groupBy("bucket").applyInArrow(lambda t: _compare(t, length), "id long, twin long, start long, end long")
     if crowded.isEmpty():
         return whole.unionAll(partly)
-    single = cut(crowded).mapInArrow(lambda b: _single_windows(b, length), "window long, id long, start long").checkpoint()
-    first = single.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    again = single.join(first, "window").filter(F.struct("id", "start") != F.col("first"))
-    return whole.unionAll(partly).unionAll(again.select("id", "start", (F.col("start") + length).alias("end")))
+    single = cut(crowded).mapInArrow(lambda b: _single_windows(b, length), "window long, check long, id long, twin long, start long").checkpoint()
+    at = F.struct("id", "twin", "start")
+    first = single.groupBy("window", "check").agg(F.min(at).alias("first"), F.max(at).alias("last")).filter("first != last").drop("last")
+    again = single.join(first, ["window", "check"]).filter(at != F.col("first"))
+    return whole.unionAll(partly).unionAll(again.select("id", "twin", "start", (F.col("start") + length).alias("end")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,29 +301,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append((len(data), len(data) - len(rest), spans, rest))
         size, removed, spans, rest = zip(*out) if out else ((),) * 4
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(rest, pa.binary())],
-            ["id", "n_bytes", "n_removed", "n_spans", "kept"],
+            [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(rest, pa.binary())],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = 100, **columns) -> DataFrame:
+def remove_repeated_strings(
+    documents: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Documents without the strings of ``length`` bytes that occurred before.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: the bytes left (a cut may fall
     inside a character), how many went and in how many separate runs. Null texts count as
-    empty. Every document is in the result.
+    empty. Every row is in the result; rows with equal ids and texts get the same one.
     """
-    ranges = repeated_ranges(documents, length, **columns).groupBy("id").agg(
+    ranges = repeated_ranges(documents, length, id_column, text_column).groupBy("id", "twin").agg(
         F.collect_list(F.struct("start", "end")).alias("ranges")
     )
-    docs = documents.select(
-        F.col(columns.get("id_column", "doc_id")).cast("long").alias("id"),
-        F.col(columns.get("text_column", "text")).alias("text"),
-    )
     return (
-        docs.join(ranges, "id", "left").select("id", "text", "ranges")
-        .mapInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-        .withColumnRenamed("id", "doc_id")
+        _numbered(documents, id_column, text_column).join(ranges, ["id", "twin"], "left").select("doc_id", "text", "ranges")
+        .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
 
