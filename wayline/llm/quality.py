@@ -19,6 +19,8 @@ for _k, _chars in enumerate((range(97, 123), range(65, 91), range(48, 58), (32,
     _CLASS[list(_chars)] = _k
 _CLASS[128:192], _CLASS[192:] = 8, 9
 _CLASSES = 10
+_FEATURES = _CLASSES + 10
+_DRAWS = 1 << 40
 
 
 def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +132,17 @@ def score_quality(
     The model learns from ``labels`` (``doc_id``, ``quality`` 0 or 1) of documents for which
     ``held_out`` (a condition on ``doc_id``) is false, at most ``max_training_rows`` of them,
     picked by a hash of the id. Null texts count as empty ones; an empty text gets a score
-    like any other. Rows with null labels teach nothing. Repeated rows give repeated results.
+    like any other. Rows with null labels teach nothing; without any label all scores are 0.5.
+    Repeated rows teach once and give repeated results. Without documents there are no results.
     """
     features = documents.select("doc_id", "text").mapInArrow(statistics, "doc_id long, features array<double>").checkpoint()
     known = labels.filter(~held_out & F.col("quality").isNotNull()).select("doc_id", "quality").distinct()
-    sample = known.join(features, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows).toPandas()
-    x = np.array(sample["features"].tolist(), float).reshape(len(sample), -1)
+    # Labels are picked before they meet the features, so that no more than the sample is sent on.
+    share = min(1.0, max_training_rows / max(known.count(), 1))
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) < int(share * _DRAWS))
+    rows = picked.join(features, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "features")
+    sample = rows.limit(max_training_rows).toPandas()
+    x = np.array(sample["features"].tolist(), float).reshape(len(sample), _FEATURES)
     model = fit_trees(x, sample["quality"].to_numpy(float))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
