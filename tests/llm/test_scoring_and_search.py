@@ -41,6 +41,24 @@ def test_quality_scores_every_row(spark, odd_documents):
     assert len(got) == odd_documents.count() and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_without_labels_or_documents(spark, odd_documents, no_documents):
+    labels = spark.createDataFrame([(0, 1), (6, 0), (2, 1)], "doc_id long, quality int")
+    no_one = F.col("doc_id") == 99
+    got = quality.score_quality(odd_documents, labels.limit(0), no_one).collect()
+    assert len(got) == odd_documents.count() and {r.score for r in got} == {0.5}
+    assert quality.score_quality(no_documents, labels, no_one).count() == 0
+
+
+def test_quality_learns_from_no_more_rows_than_asked(spark, make_prose, monkeypatch):
+    seen, fit = [], quality.fit_trees
+    monkeypatch.setattr(quality, "fit_trees", lambda x, y: seen.append(x.shape) or fit(x, y))
+    docs = spark.createDataFrame([(k, make_prose(k, 20)) for k in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(400)] * 2, "doc_id long, quality int")
+    quality.score_quality(docs, labels, F.col("doc_id") == -1, max_training_rows=100).collect()
+    quality.score_quality(docs, labels, F.col("doc_id") == -1).collect()
+    assert 60 < seen[0][0] <= 100 and seen[1][0] == 400
+
+
 def test_toxicity_tolerates_inserted_characters(make_prose):
     # Insults and sentences are made up for the test.
     insults = ("zorkhead", "flimwit", "grubface")
@@ -153,3 +171,30 @@ def test_mix_meets_targets_and_repeats(spark, make_prose, odd_documents, no_docu
     assert all(r.taken <= 2 * r["size"] for r in taken)
     assert mixing.taken_words(odd_documents).count() == odd_documents.count()
     assert mixing.taken_words(no_documents).count() == 0
+    # Without one shard's quota, the mix lacks exactly what that shard would draw.
+    quotas = mixing.shard_quotas
+    monkeypatch.setattr(mixing, "shard_quotas", lambda *args: quotas(*args).filter("shard != 1"))
+    lost = pieces.filter("shard = 1").agg(F.sum("words")).first()[0]
+    assert lost > 0 and sum(r.taken for r in mixing.taken_words(docs).collect()) == sum(r.taken for r in taken) - lost
+
+
+def _plain_targets(sizes, weights=(5, 2, 1)):
+    """Targets by sharing out the excess again and again."""
+    names = sorted((n for n in sizes if n is not None), key=str.encode) + [n for n in sizes if n is None]
+    weight = {n: weights[k % len(weights)] for k, n in enumerate(names)}
+    left, full, target = 1.5 * sum(sizes.values()), set(), {}
+    while True:
+        rest = sum(w for n, w in weight.items() if n not in full)
+        over = {n for n in names if n not in full and left * weight[n] / rest > 2 * sizes[n]}
+        if not over:
+            return target | {n: left * weight[n] / rest for n in names if n not in full}
+        target |= {n: 2.0 * sizes[n] for n in over}
+        left, full = left - sum(2 * sizes[n] for n in over), full | over
+
+
+def test_targets_equal_repeated_sharing(spark):
+    rng = np.random.default_rng(4)
+    for count in (1, 2, 5, 9, 14):
+        sizes = {**{f"s{k}é"[: 2 + k % 2]: int(n) for k, n in enumerate(rng.integers(1, 10 ** rng.integers(2, 6), count))}, None: 50}
+        rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {r.source: round(r.target, 6) for r in rows} == {n: round(t, 6) for n, t in _plain_targets(sizes).items()}

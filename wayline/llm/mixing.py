@@ -161,36 +161,39 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     ranges = quotas.withColumn("chunk", F.explode(F.expr(f"sequence(first div {BLOCK_WORDS}, (first + quota - 1) div {BLOCK_WORDS})")))
     ranges = ranges.select(F.col("source").alias("of"), "chunk", "shard", "first", "quota")
 
-    turns = F.when((F.col("size") > 0) & (F.col("begin") < wanted), F.expr("sequence(0L, (cast(floor(target) as long) - 1 - begin) div source_size)"))
-    runs = placed.withColumn("again", F.explode_outer(turns)).withColumn("low", F.col("begin") + F.col("again") * F.col("source_size"))
+    reached = (F.col("size") > 0) & (F.col("begin") < wanted)
+    turns = F.expr("sequence(0L, (cast(floor(target) as long) - 1 - begin) div source_size)")
+    runs = placed.filter(reached).withColumn("again", F.explode(turns)).withColumn("low", F.col("begin") + F.col("again") * F.col("source_size"))
     runs = runs.withColumn("high", F.least(F.col("low") + F.col("size"), wanted))
-    pieces = runs.withColumn("block", F.explode_outer(F.expr(f"sequence(low div {BLOCK_WORDS}, (high - 1) div {BLOCK_WORDS})")))
+    pieces = runs.withColumn("block", F.explode(F.expr(f"sequence(low div {BLOCK_WORDS}, (high - 1) div {BLOCK_WORDS})")))
     edge = F.col("block") * BLOCK_WORDS
     n = F.expr(f"(cast(floor(target) as long) + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}")
     step = F.when(n % _STEPS[0] == 0, F.lit(_STEPS[1])).otherwise(F.lit(_STEPS[0]))
     pieces = (
         pieces.withColumn("first_word", F.greatest("low", edge) - F.col("low"))
-        .withColumn("words", F.coalesce(F.least("high", edge + BLOCK_WORDS) - F.greatest("low", edge), F.lit(0)))
-        .withColumn("place", F.when(F.col("block").isNotNull(), F.col("block") * step % n))
+        .withColumn("words", F.least("high", edge + BLOCK_WORDS) - F.greatest("low", edge))
+        .withColumn("place", F.col("block") * step % n)
         .withColumn("in_chunk", F.expr(f"place div {BLOCK_WORDS}"))
     )
-    found = pieces.join(
+    # Only what a shard draws is in the mix.
+    drawn = pieces.join(
         ranges,
         F.col("source").eqNullSafe(F.col("of")) & (F.col("in_chunk") == F.col("chunk"))
         & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("first") + F.col("quota")),
-        "left",
     )
     local = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", "number", "low", "block"), "doc_id", "number", "block")
-    return found.withColumn("position", F.when(F.col("shard").isNotNull(), F.row_number().over(local))).select(
-        *placed.columns, "shard", "position", "first_word", "words"
-    )
+    drawn = drawn.withColumn("position", F.row_number().over(local)).select(*placed.columns, "shard", "position", "first_word", "words")
+    left_out = placed.filter(~reached).withColumn("words", F.lit(0).cast("long"))
+    return drawn.unionByName(left_out, allowMissingColumns=True)
 
 
 def taken_words(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` of every document."""
+    """``doc_id, size, source_size, target, taken`` of every document, and the ``shards`` that
+    draw on it."""
     keys = ["doc_id", "source", "slice", "number", "size", "source_size", "target"]
-    return mix_sources(documents, seed).groupBy(*keys).agg(F.sum("words").alias("taken")).select(
-        "doc_id", "size", "source_size", "target", "taken"
+    drawn = F.sum("words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")
+    return mix_sources(documents, seed).groupBy(*keys).agg(*drawn).select(
+        "doc_id", "size", "source_size", "target", "taken", "shards"
     )
 
 
