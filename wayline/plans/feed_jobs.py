@@ -15,6 +15,7 @@ from wayline.operators.common import latest_by
 from wayline.operators import route as rt
 from wayline.operators.field_profile import field_profile
 from wayline.operators.map_line import route_lines
+from wayline.operators.outliers import judged_positions
 from wayline.operators.feeds import feed_fan_out, to_wire
 from wayline.plans.weather_jobs import hourly_readings, point_summaries, weather_points
 from wayline.schemas import DEFAULT_TOPICS, FeedTopics
@@ -234,6 +235,12 @@ def route_line_for_map(spark: SparkSession, data_dir: str, tolerance_m: float =
     return route_lines(positions, tolerance_m)
 
 
+def position_outlier_removal(spark: SparkSession, data_dir: str, metres_per_second: float = 70.0) -> DataFrame:
+    """Each vehicle position, and whether it stays once impossible jumps are removed."""
+    positions = rt.vehicle_positions(decoded_feed(spark, data_dir, "vehicle_data"))
+    return judged_positions(positions, metres_per_second)
+
+
 def incident_route_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_messages(spark, data_dir)
     return rt.incident_route_proximity(rt.route_table(d), d.filter(F.col("feed") == "emergency_data"))
