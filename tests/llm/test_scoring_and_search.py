@@ -198,3 +198,19 @@ def test_targets_equal_repeated_sharing(spark):
         sizes = {**{f"s{k}é"[: 2 + k % 2]: int(n) for k, n in enumerate(rng.integers(1, 10 ** rng.integers(2, 6), count))}, None: 50}
         rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
         assert {r.source: round(r.target, 6) for r in rows} == {n: round(t, 6) for n, t in _plain_targets(sizes).items()}
+
+
+def test_toxicity_is_trained_in_a_task(spark, make_prose, no_documents, monkeypatch):
+    # Insults and sentences are made up for the test.
+    rows = [(k, make_prose(k, 30) + (" you zorkhead" if k % 4 == 0 else " you may go"), int(k % 4 == 0)) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    want = toxicity.fit([r[1] for r in rows], np.array([r[2] for r in rows]))
+    empty = toxicity.train_on_labels(no_documents, docs.select("doc_id", "toxic"))
+    assert empty.predict(pa.array(["a word"])).tolist() == [0.5]
+
+    def in_this_process(*_):
+        raise AssertionError("the training rows came to the driver")
+
+    monkeypatch.setattr(toxicity, "fit", in_this_process)
+    machine = toxicity.train_on_labels(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert np.allclose(machine.table, want.table) and np.isclose(machine.shift, want.shift)

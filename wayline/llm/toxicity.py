@@ -262,8 +262,18 @@ def train_on_labels(
         known.filter("toxic = 0").orderBy(F.xxhash64("_id"), "_id").limit(half)
     )
     sample = documents.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("_id", "text", "toxic")
-    rows = sample.toPandas().sort_values("_id")
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(int))
+    # The documents are gathered and the machine trained in a task: only its weights come back.
+    trained = sample.groupBy().applyInPandas(_trained, "weights binary, slope double, shift double").first()
+    if trained is None:
+        return fit([], np.zeros(0, int))
+    return Machine(np.frombuffer(trained.weights), trained.slope, trained.shift)
+
+
+def _trained(rows: pd.DataFrame) -> pd.DataFrame:
+    """The machine of some labelled documents as one row."""
+    rows = rows.sort_values("_id")
+    machine = fit(rows["text"].tolist(), rows["toxic"].to_numpy(int))
+    return pd.DataFrame({"weights": [machine.table.tobytes()], "slope": [machine.slope], "shift": [machine.shift]})
 
 
 def score_texts(documents: DataFrame, machine: Machine) -> DataFrame:
