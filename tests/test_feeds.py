@@ -134,3 +134,10 @@ def test_a_location_is_two_numbers(spark):
     lat, lon = location_pair("t")
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lat, lon).collect()
     assert [tuple(r) for r in rows] == [(40.5, -74.0)] + [(None, None)] * 7
+
+
+def test_messages_work_out_each_id_once(spark):
+    """Ids are columns before the messages are made of them, not parts of each message."""
+    plan = feed_fan_out(observation_rows(spark))._jdf.queryExecution().optimizedPlan().toString()
+    made = [line for line in plan.split("\n") if "Generate inline" in line]
+    assert made and "md5" not in made[0]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayline.plans import stream_jobs
+from wayline.plans.trajectory_jobs import build_trajectory
 from wayline.schemas import FEED_SCHEMAS, FEEDS, MESSAGES
 from wayline.sources.messages import decode_feed
 from wayline.sources.tables import read_table
@@ -147,3 +148,11 @@ def test_registration_never_drops_a_managed_table(spark, smoke_dir):
         spark.sql("DROP TABLE IF EXISTS gps_data")
     cols = stream_jobs.register_landed_tables(spark, smoke_dir).toPandas()
     assert len(cols) == 41
+
+
+def test_route_table_of_a_timeline_has_each_moment_of_its_trajectory(spark, smoke_dir):
+    route = stream_jobs.timeline_to_route_table(spark, smoke_dir)
+    moments = build_trajectory(spark, smoke_dir).select("device_id", "end_ts").distinct()
+    assert route.count() == moments.count() > 0
+    assert moments.join(route, (route.device_id == moments.device_id) & (route.event_ts == moments.end_ts), "left_anti").isEmpty()
+    assert not route.filter("temperature is not null").isEmpty()

@@ -110,10 +110,11 @@ def encode_message(topic: Column, record: Column) -> Column:
 def feed_fan_out(observations: DataFrame, topics: FeedTopics = DEFAULT_TOPICS,
                  zone: str = NEW_YORK) -> DataFrame:
     """Five messages per observation, one per topic, in a single narrow pass."""
-    msgs = [
-        encode_message(F.lit(topics.topic(f)), RECORD_BUILDERS[f](topics, zone)) for f in FEEDS
-    ]
-    return observations.select(F.inline(F.array(*msgs)))
+    # The records are columns of their own first, so that each id and time is worked out once
+    # and not again for every place in the messages that shows it.
+    records = observations.select(*[RECORD_BUILDERS[f](topics, zone).alias(f) for f in FEEDS])
+    msgs = [encode_message(F.lit(topics.topic(f)), F.col(f)) for f in FEEDS]
+    return records.select(F.inline(F.array(*msgs)))
 
 
 def to_wire(messages: DataFrame) -> DataFrame:

@@ -246,8 +246,9 @@ def timeline_to_route_table(spark: SparkSession, data_dir: str, zone: str = NEW_
     """The whole journey chain, from the timeline export to the route table.
 
     Timeline -> trajectory (written as Parquet and per-device CSV) -> weather summary
-    per point -> five feed messages per point (written to a message folder) -> stream
-    ingest of that folder -> route table from the landed feeds.
+    per point -> five feed messages per point (written to a message folder, by topic, so that
+    each ingest reads its own) -> stream ingest of that folder -> route table from the
+    landed feeds.
     """
     from wayline.operators.feeds import feed_fan_out, to_wire
     from wayline.operators.weather import point_cells, weather_summary
@@ -281,7 +282,7 @@ def timeline_to_route_table(spark: SparkSession, data_dir: str, zone: str = NEW_
     ).withColumn("offset", F.monotonically_increasing_id()).withColumn(
         "timestamp", F.current_timestamp()
     ).withColumn("timestampType", F.lit(0))
-    msgs.write.parquet(f"{root}/messages/batch-1")
-    folders = run_feed_ingest(spark, MessageSource(path=f"{root}/messages/*"), IngestLayout(f"{root}/ingest"))
+    msgs.write.partitionBy("topic").parquet(f"{root}/messages")
+    folders = run_feed_ingest(spark, MessageSource(path=f"{root}/messages"), IngestLayout(f"{root}/ingest"))
     rt.route_table(landed_records(spark, folders)).write.parquet(f"{root}/route")
     return spark.read.parquet(f"{root}/route")
