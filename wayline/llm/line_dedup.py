@@ -6,9 +6,10 @@ and few other lines do. Only these prefixes are shuffled. Candidates must pass b
 lengths, on the places of the shared word, and on how much the two sets differ, which a
 128-bit sketch of each line shows. The few pairs left are compared word for word.
 
-Equal lines count as one. Each line first meets the earliest line of a few of its prefix
-words. Only lines which that does not decide meet all others with a common prefix word, so
-that many variants of one line are not compared in pairs.
+Equal lines count as one. Each line first meets the earliest lines that share a few pairs of
+neighbours in its prefix, and is compared with the one most like it. Only lines which that does
+not decide meet all others with a common prefix word, so that many variants of one line are not
+compared in pairs.
 
 The prefixes of all lines are written once. Their words are then shuffled a slice at a time,
 so that the rows on their way take up a fraction of the room.
@@ -27,7 +28,7 @@ from wayline.llm.steps import Steps
 
 CELLS = 1 << 17
 SLICES = 3
-FEW_WORDS = 3
+FEW_KEYS = 4
 WHITE_SPACE = "\t\n\x0b\f\r"
 
 
@@ -92,25 +93,38 @@ def _side(lines: DataFrame, side: str, part: int) -> DataFrame:
 
 
 def _with_earliest(lines: DataFrame) -> DataFrame:
-    """Each line with the earliest one that shares one of a few of its prefix words.
+    """Each line with the earliest ones that share a few of its keys.
 
-    The words are picked by their hashes, so that alike lines mostly pick the same ones.
+    A key is a prefix word with the one before it, since lines that share just one word mostly
+    have little else in common. Keys are picked by their hashes, so that alike lines mostly pick
+    the same ones.
     """
-    choice = F.transform("words", lambda w, rank: F.struct(w.bitwiseAND((1 << 48) - 1).alias("turn"), rank.alias("rank"), w.alias("word")))
-    rows = lines.withColumn("w", F.explode(F.slice(F.sort_array(choice), 1, FEW_WORDS))).select("*", "w.rank", "w.word")
-    earliest = Window.partitionBy("word").orderBy("id", "pos")
+    key = lambda w, rank: F.struct(F.xxhash64(w, F.get("words", rank - 1)).alias("key"), rank.alias("rank"))
+    rows = lines.withColumn("k", F.explode(F.slice(F.sort_array(F.transform("words", key)), 1, FEW_KEYS))).select("*", "k.rank", "k.key")
+    earliest = Window.partitionBy("key").orderBy("id", "pos")
     return rows.select(*[F.col(c).alias(f"b_{c}") for c in LINE], *[F.first(c).over(earliest).alias(f"a_{c}") for c in LINE])
 
 
+def _differing() -> Column:
+    """In how many words lines ``a`` and ``b`` differ at least, by their sketches."""
+    changed, second = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("sketch", "sketch2"))
+    return F.bit_count(second) + F.bit_count(changed.bitwiseXOR(second))
+
+
 def _may_match(threshold: float) -> Column:
     """Whether line ``a`` comes before ``b`` and passes the bounds for their first shared word."""
     later = F.expr("b_id > a_id or b_id = a_id and b_pos > a_pos")
     a, b = F.col("a_size"), F.col("b_size")
     lengths = F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9
     places = F.least(a - F.col("a_rank"), b - F.col("b_rank")) >= (a + b) * (threshold / (1 + threshold)) - 1e-9
-    changed, second = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("sketch", "sketch2"))
-    differing = F.bit_count(second) + F.bit_count(changed.bitwiseXOR(second))
-    return later & lengths & places & (differing <= (a + b) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+    return later & lengths & places & (_differing() <= (a + b) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+
+
+def _closest(lines: DataFrame, threshold: float) -> DataFrame:
+    """At most one pair for each line ``b``: with the most alike of the earliest lines it meets."""
+    most_alike = F.min(F.struct(_differing().alias("differing"), "a_id", "a_pos")).alias("a")
+    met = _with_earliest(lines).filter(_may_match(threshold)).groupBy("b_id", "b_pos").agg(most_alike)
+    return met.select("a.a_id", "a.a_pos", "b_id", "b_pos")
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
@@ -128,18 +142,19 @@ def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFr
     return found.select(F.col("b_id").alias("id"), F.col("b_pos").alias("pos")).distinct()
 
 
-def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """First occurrences (``id, pos``) of lines that resemble an earlier, other line."""
-    steps = Steps(documents.sparkSession, "repeated_lines")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        return steps.keep(pairs.filter(_may_match(threshold)).select("a_id", "a_pos", "b_id", "b_pos").distinct())
-
+def new_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Places (``id, pos``) of lines that resemble no earlier line. Blank lines have none."""
+    steps = Steps(documents.sparkSession, "new_lines")
     lines = steps.keep(_distinct_lines(documents, word_levels(documents), threshold))
-    decided = steps.keep(_similar(candidates(_with_earliest(lines)), documents, threshold))
+    decided = steps.keep(_similar(steps.keep(_closest(lines, threshold)), documents, threshold))
     undecided = steps.keep(lines.join(decided, ["id", "pos"], "left_anti"))
-    pairs = [candidates(_side(lines, "a", part).join(_side(undecided, "b", part), "word")) for part in range(SLICES)]
-    return steps.keep(decided.unionAll(_similar(reduce(DataFrame.unionAll, pairs).distinct(), documents, threshold)))
+
+    def candidates(part: int) -> DataFrame:
+        pairs = _side(lines, "a", part).join(_side(undecided, "b", part), "word").filter(_may_match(threshold))
+        return steps.keep(pairs.select("a_id", "a_pos", "b_id", "b_pos").distinct())
+
+    pairs = reduce(DataFrame.unionAll, [candidates(part) for part in range(SLICES)]).distinct()
+    return steps.keep(undecided.select("id", "pos").join(_similar(pairs, documents, threshold), ["id", "pos"], "left_anti"))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -152,8 +167,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataF
     are left as they are. Repeated rows with one id are judged as one document.
     """
     docs = documents.select(F.col("doc_id").alias("id"), "text").filter("id is not null and text is not null")
-    firsts = _lines(docs).groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).agg(F.min(F.struct("id", "pos")).alias("at"))
-    kept = firsts.select("at.*").join(repeated_lines(docs, threshold), ["id", "pos"], "left_anti")
+    kept = new_lines(docs, threshold)
     kept = kept.groupBy(F.col("id").alias("_id")).agg(F.collect_list("pos").alias("_kept"))
     stays = lambda line, pos: ~line.rlike(r"\S") | F.array_contains(F.coalesce("_kept", F.array().cast("array<int>")), pos)
     text = F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
