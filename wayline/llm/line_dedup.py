@@ -86,10 +86,10 @@ LINE = ("id", "pos", "size", "rank", "sketch", "sketch2")
 
 
 def _side(lines: DataFrame, side: str, part: int) -> DataFrame:
-    """One row per line and prefix word of one slice of words, its columns named for a side."""
-    kept = [c for c in lines.columns if c != "words"]
-    rows = lines.select(*kept, F.posexplode("words").alias("rank", "word")).filter(F.pmod("word", F.lit(SLICES)) == part)
-    return rows.select("word", *[F.col(c).alias(f"{side}_{c}") for c in LINE])
+    """One row per line and prefix word of one slice of words, with the word before it, its
+    columns named for a side."""
+    rows = lines.select("*", F.posexplode("words").alias("rank", "word")).filter(F.pmod("word", F.lit(SLICES)) == part)
+    return rows.select("word", F.get("words", F.col("rank") - 1).alias(f"{side}_before"), *[F.col(c).alias(f"{side}_{c}") for c in LINE])
 
 
 def _with_earliest(lines: DataFrame) -> DataFrame:
@@ -127,6 +127,17 @@ def _closest(lines: DataFrame, threshold: float) -> DataFrame:
     return met.select("a.a_id", "a.a_pos", "b_id", "b_pos")
 
 
+def _meetings(lines: DataFrame, undecided: DataFrame, part: int, threshold: float) -> DataFrame:
+    """Pairs of an earlier line and an undecided one that share a prefix word of one slice.
+
+    Alike lines share whole runs of prefix words. They meet at the first word of each run only,
+    where the bounds are weakest, so that a pair found at a later word is found there too.
+    """
+    run_starts = F.coalesce(F.col("a_before") != F.col("b_before"), F.lit(True))
+    pairs = _side(lines, "a", part).join(_side(undecided, "b", part), "word").filter(_may_match(threshold) & run_starts)
+    return pairs.select("a_id", "a_pos", "b_id", "b_pos")
+
+
 def _similar(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
     """The later lines ``id, pos`` of the pairs whose word sets reach the threshold."""
     places = pairs.select(F.col("a_id").alias("id"), F.col("a_pos").alias("pos")).unionAll(pairs.select("b_id", "b_pos"))
@@ -148,12 +159,8 @@ def new_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = steps.keep(_distinct_lines(documents, word_levels(documents), threshold))
     decided = steps.keep(_similar(steps.keep(_closest(lines, threshold)), documents, threshold))
     undecided = steps.keep(lines.join(decided, ["id", "pos"], "left_anti"))
-
-    def candidates(part: int) -> DataFrame:
-        pairs = _side(lines, "a", part).join(_side(undecided, "b", part), "word").filter(_may_match(threshold))
-        return steps.keep(pairs.select("a_id", "a_pos", "b_id", "b_pos").distinct())
-
-    pairs = reduce(DataFrame.unionAll, [candidates(part) for part in range(SLICES)]).distinct()
+    found = [steps.keep(_meetings(lines, undecided, part, threshold).distinct()) for part in range(SLICES)]
+    pairs = reduce(DataFrame.unionAll, found).distinct()
     return steps.keep(undecided.select("id", "pos").join(_similar(pairs, documents, threshold), ["id", "pos"], "left_anti"))
 
 
